@@ -51,11 +51,11 @@ def verdict_per_id(replies: DataFrame, on_error: str = ON_ERROR_ZERO) -> DataFra
                                        F.col("reply_status").cast("string")))))
     elif on_error != ON_ERROR_ZERO:
         raise ValueError(f"unknown on_error policy: {on_error!r}")
-    hateful = (ok & (F.col("is_hateful") == 1)).cast("int")
+    hateful = F.when(ok & (F.col("is_hateful") == 1), 1).otherwise(0)
     return replies.groupBy("id").agg(
         F.max(hateful).alias("verdict"),
         F.count(F.lit(1)).alias("n_replies"),
-        (~F.bool_or(ok)).alias("fallback"))
+        (~F.bool_or(F.coalesce(ok, F.lit(False)))).alias("fallback"))
 
 
 def sendable(messages: DataFrame | None = None) -> Column:
