@@ -216,3 +216,66 @@ LABEL_AGREEMENT_SQL = _BASE + """
 SELECT incoming_is_hateful, detected_is_hateful, count(*) AS n_rows FROM labelled GROUP BY ALL"""
 
 PER_SOURCE_COUNTS_SQL = _BASE + "\nSELECT source, is_hateful, count(*) AS n_rows FROM labelled GROUP BY ALL"
+
+FILE_INVENTORY_SQL = """
+SELECT source_file, regexp_extract(source_file, 'incoming/([^/]*)/', 1) AS partition,
+       min(arrived_at) AS first_arrived_at, count(*) AS deliveries, arg_min(n, arrived_at) AS n_rows
+FROM (SELECT source_file, arrived_at, count(*) AS n FROM chat_messages GROUP BY ALL)
+GROUP BY source_file"""
+
+MESSAGE_QUALITY_REPORT_SQL = (_with(_FILE_ROWS, _FEED_DECODED, _FEED_ROWS, _MESSAGES) + r"""
+SELECT source, count(*) AS n_rows,
+       count(*) FILTER (WHERE id IS NULL) AS null_id,
+       count(*) FILTER (WHERE text IS NULL) AS null_text,
+       count(*) FILTER (WHERE text = '') AS empty_text,
+       count(*) FILTER (WHERE regexp_full_match(text, '[ \t\n\v\f\r]+')) AS blank_text,
+       count(*) FILTER (WHERE regexp_matches(text, '[\x00-\x08\x0B\x0C\x0E-\x1F\x7F\xA0]')) AS control_text,
+       count(*) FILTER (WHERE "user" IS NULL) AS null_user,
+       count(*) FILTER (WHERE is_hateful NOT IN (0, 1)) AS bad_label,
+       count(*) FILTER (WHERE is_hateful IS NULL) AS null_label
+FROM messages GROUP BY source""")
+
+REPEATED_MESSAGE_IDS_SQL = _with(_FILE_ROWS) + """
+SELECT id, count(*) AS n_rows, count(DISTINCT (type, text, "user", is_hateful)) AS n_variants
+FROM file_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+
+CONFORM_CORPUS_MESSAGES_SQL = """
+SELECT type, id, text, "user",
+       CASE WHEN regexp_full_match(is_hateful, '[0-9]+') THEN TRY_CAST(is_hateful AS INTEGER) END AS is_hateful
+FROM corpus_rows"""
+
+CORPUS_LABEL_COUNTS_SQL = """
+SELECT channel,
+       CASE WHEN regexp_full_match(is_hateful, '[0-9]+') THEN TRY_CAST(is_hateful AS INTEGER) END AS is_hateful,
+       count(*) AS n_rows
+FROM corpus_rows GROUP BY ALL"""
+
+_CHUNK_BOUNDS = """
+WITH total AS (SELECT count(*) AS n FROM corpus_rows),
+sizes AS (
+  SELECT c AS chunk_id, 1000 + CAST('0x' || substr(md5('42:' || c), 1, 8) AS BIGINT) % 1000 AS size
+  FROM total, range(0, CAST(greatest(ceil(n / 1000.0), 1) AS BIGINT)) t(c)),
+ends AS (SELECT chunk_id, size, sum(size) OVER (ORDER BY chunk_id) AS end_row FROM sizes),
+bounds AS (
+  SELECT chunk_id, end_row - size + 1 AS first_row, least(end_row, n) AS last_row, n AS total_rows
+  FROM ends, total WHERE end_row - size + 1 <= n)"""
+
+ASSIGN_CHUNKS_SQL = _CHUNK_BOUNDS + """,
+numbered AS (SELECT id, row_number() OVER (ORDER BY id ASC NULLS FIRST) AS row_num FROM corpus_rows)
+SELECT id, row_num, CAST(chunk_id AS INTEGER) AS chunk_id
+FROM numbered JOIN bounds ON row_num BETWEEN first_row AND last_row"""
+
+CHUNK_MANIFEST_SQL = _CHUNK_BOUNDS + """
+SELECT CAST(chunk_id AS INTEGER) AS chunk_id, last_row - first_row + 1 AS n_rows,
+       total_rows - last_row AS remaining_rows, total_rows
+FROM bounds"""
+
+SPLIT_HEAD_SQL = """
+WITH numbered AS (SELECT id, row_number() OVER (ORDER BY id ASC NULLS FIRST) AS row_num FROM corpus_rows)
+SELECT CASE WHEN row_num <= 1000 THEN 'head' ELSE 'rest' END AS part,
+       CASE WHEN row_num <= 1000 THEN row_num ELSE row_num - 1000 END AS row_num, id
+FROM numbered"""
+
+EXPORT_CHUNKS_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER (ORDER BY id ASC NULLS FIRST) AS row_num FROM corpus_rows)
+SELECT id, type, text, "user", is_hateful, channel FROM numbered"""

@@ -273,3 +273,21 @@ def per_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per route and final label."""
     labelled = MessageTables(spark, data_dir).labelled()
     return labelled.groupBy("source", "is_hateful").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered message file with arrivals and size."""
+    from chatguard.operators.quality import file_inventory as inventory
+    return inventory(MessageTables(spark, data_dir).table("chat_messages"))
+
+
+def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty values per message route."""
+    from chatguard.operators.quality import message_quality
+    return message_quality(MessageTables(spark, data_dir).messages())
+
+
+def repeated_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids carried by more than one file row, with their number of versions."""
+    from chatguard.operators.quality import repeated_ids
+    return repeated_ids(MessageTables(spark, data_dir).files())

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from chatguard.plans import duckdb_sql as Q
+from chatguard.plans import corpus as C
 from chatguard.plans import reports as R
 from tests.compare import assert_same_multiset, duckdb_rows, spark_rows
 
@@ -46,6 +47,15 @@ CASES = {
     "verdict_coverage": (R.verdict_coverage, Q.VERDICT_COVERAGE_SQL),
     "label_agreement": (R.label_agreement, Q.LABEL_AGREEMENT_SQL),
     "per_source_counts": (R.per_source_counts, Q.PER_SOURCE_COUNTS_SQL),
+    "file_inventory": (R.file_inventory, Q.FILE_INVENTORY_SQL),
+    "message_quality_report": (R.message_quality_report, Q.MESSAGE_QUALITY_REPORT_SQL),
+    "repeated_message_ids": (R.repeated_message_ids, Q.REPEATED_MESSAGE_IDS_SQL),
+    "conform_corpus_messages": (C.conform_corpus_messages, Q.CONFORM_CORPUS_MESSAGES_SQL),
+    "corpus_label_counts": (C.corpus_label_counts, Q.CORPUS_LABEL_COUNTS_SQL),
+    "assign_chunks": (C.assigned_chunks, Q.ASSIGN_CHUNKS_SQL),
+    "chunk_manifest": (C.chunk_manifest, Q.CHUNK_MANIFEST_SQL),
+    "split_head": (C.split_head_report, Q.SPLIT_HEAD_SQL),
+    "chunk_corpus": (C.chunk_corpus, Q.ASSIGN_CHUNKS_SQL),
 }
 
 
