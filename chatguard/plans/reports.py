@@ -291,3 +291,30 @@ def repeated_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids carried by more than one file row, with their number of versions."""
     from chatguard.operators.quality import repeated_ids
     return repeated_ids(MessageTables(spark, data_dir).files())
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent words, estimated by a mergeable sketch."""
+    from chatguard.operators.sketches import approx_top_words as top
+    t = MessageTables(spark, data_dir)
+    return top(S.drop_stop_words(S.tokenize(t.messages(), keep=()), t.stop_words()))
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most active users, estimated by a mergeable sketch."""
+    from chatguard.operators.sketches import approx_top_users
+    return approx_top_users(MessageTables(spark, data_dir).messages())
+
+
+def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request bodies the scoring service receives for all messages."""
+    from chatguard.operators.classify import request_bodies
+    return request_bodies(MessageTables(spark, data_dir).messages())
+
+
+def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message scored by the in-process stand-in model through the
+    request path, reduced to one verdict per id."""
+    from chatguard.operators.classify import InProcessModel, LexiconModel, score_replies
+    replies = score_replies(MessageTables(spark, data_dir).messages(), InProcessModel(LexiconModel()))
+    return verdict_per_id(replies).select("id", F.col("verdict").alias("is_hateful"), "fallback")

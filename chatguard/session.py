@@ -8,6 +8,7 @@ the session; :func:`ensure_checkpoint_dir` only fills it in when it is unset
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs on this machine, so a local folder is
+        # shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chatguard-ck-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
