@@ -279,3 +279,16 @@ FROM numbered"""
 EXPORT_CHUNKS_SQL = """
 WITH numbered AS (SELECT *, row_number() OVER (ORDER BY id ASC NULLS FIRST) AS row_num FROM corpus_rows)
 SELECT id, type, text, "user", is_hateful, channel FROM numbered"""
+
+CORPUS_INGEST_SQL = "SELECT * FROM corpus_rows"
+
+CORPUS_REPLAY_STATS_SQL = _with(_VERDICTS) + """,
+conformed AS (
+  SELECT type, id, text, "user",
+         CASE WHEN regexp_full_match(is_hateful, '[0-9]+') THEN TRY_CAST(is_hateful AS INTEGER) END AS is_hateful
+  FROM corpus_rows),
+labelled AS (
+  SELECT c.id, c."user", coalesce(v.verdict, c.is_hateful) AS is_hateful
+  FROM conformed c LEFT JOIN verdicts v ON c.id = v.id AND c.text IS NOT NULL)
+SELECT "user", count(*) FILTER (WHERE is_hateful = 1) AS hateful_count, count(id) AS total_count
+FROM labelled GROUP BY ALL"""

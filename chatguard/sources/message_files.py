@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatguard.schemas import MESSAGE_SCHEMA
+from chatguard.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from chatguard.sources.csv_format import CSV_READ_OPTIONS
 
 
@@ -53,3 +53,35 @@ def message_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return _reader(spark, True, opts).csv(folder)
+
+
+def header_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message file under ``folder``: its header names and whether they
+    are the five message fields in order.
+
+    The header is the first line of the file's first block; lines keep their
+    order within a block, so it is the block's smallest row id.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("start"), "value",
+                     F.monotonically_increasing_id().alias("_row")))
+    firsts = (lines.where(F.col("start") == 0)
+              .groupBy("source_file").agg(F.min_by("value", "_row").alias("line")))
+    names = F.transform(F.split(F.regexp_replace("line", r"\r$", ""), ","),
+                        lambda n: F.regexp_replace(n, r'^"(.*)"$', "$1"))
+    expected = F.array(*[F.lit(n) for n in MESSAGE_FIELDS])
+    return firsts.select("source_file", names.alias("header"), (names == expected).alias("valid"))
+
+
+def read_valid_message_files(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
+    """Rows of the files whose header names the five fields in order; the
+    other files are left out (see :func:`header_report` for which)."""
+    valid = header_report(spark, folder).where(F.col("valid")).select("source_file")
+    return read_message_files(spark, folder, options).join(valid, "source_file", "left_semi")
+
+
+def read_message_files_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_message_files`, but reading fails on a file whose
+    header does not name the five fields in order."""
+    return read_message_files(spark, folder, {"enforceSchema": "false"})
