@@ -76,7 +76,9 @@ def attach_verdicts(messages: DataFrame, verdicts: DataFrame,
     sort-merge join from the verdict side's measured size.
     """
     can_match = sendable()
-    spread = F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in messages.columns]).cast("string"))
+    # Spread on columns labelling reads anyway, so column pruning still applies.
+    spread_cols = [c for c in ("id", "text", "user", "is_hateful") if c in messages.columns]
+    spread = F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in spread_cols]).cast("string"))
     left = (messages
             .withColumn("_vk_ok", can_match)
             .withColumn("_vk", F.when(can_match, F.col("id")).otherwise(spread)))
