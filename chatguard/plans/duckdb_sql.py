@@ -292,3 +292,24 @@ labelled AS (
   FROM conformed c LEFT JOIN verdicts v ON c.id = v.id AND c.text IS NOT NULL)
 SELECT "user", count(*) FILTER (WHERE is_hateful = 1) AS hateful_count, count(id) AS total_count
 FROM labelled GROUP BY ALL"""
+
+_TIMED = """
+timed AS (
+  SELECT c.type, c.id, c.text, c."user", c.is_hateful, 'file' AS source, c.arrived_at AS arrival
+  FROM chat_messages c
+  JOIN (SELECT source_file, min(arrived_at) AS first_at FROM chat_messages GROUP BY source_file) f
+    ON c.source_file = f.source_file AND c.arrived_at = f.first_at
+  UNION ALL
+  SELECT type, id, text, "user", is_hateful, 'feed' AS source, received_at AS arrival FROM feed_rows)"""
+
+HOURLY_HATE_TREND_SQL = _with(_FEED_DECODED, _FEED_ROWS, _TIMED, _VERDICTS) + """
+SELECT source, date_trunc('hour', arrival) AS hour, count(*) AS n_rows,
+       count(*) FILTER (WHERE coalesce(v.verdict, t.is_hateful) = 1) AS n_hateful,
+       (count(*) FILTER (WHERE coalesce(v.verdict, t.is_hateful) = 1))::DOUBLE / count(*) AS hateful_share
+FROM timed t LEFT JOIN verdicts v ON t.id = v.id AND t.text IS NOT NULL
+GROUP BY ALL"""
+
+REPEAT_OFFENDERS_SQL = _STATS + """
+SELECT "user", hateful_count, total_count,
+       CASE WHEN total_count > 0 THEN hateful_count::DOUBLE / total_count END AS hateful_share
+FROM user_stats WHERE hateful_count >= 3"""

@@ -58,6 +58,14 @@ class MessageTables:
     def messages(self) -> DataFrame:
         return union_routes(self.files(), self.feed())
 
+    def timed_messages(self) -> DataFrame:
+        """Both routes with ``arrival``: the file's first arrival or the
+        frame's reception time."""
+        files = self.files().withColumn("arrival", F.col("arrived_at"))
+        feed = self.feed().withColumn("arrival", F.col("received_at"))
+        return (files.select(*MESSAGE_FIELDS, F.lit(FILE).alias("source"), "arrival")
+                .unionByName(feed.select(*MESSAGE_FIELDS, F.lit(FEED).alias("source"), "arrival")))
+
     def verdicts(self, on_error: str = "zero") -> DataFrame:
         return verdict_per_id(self.table("model_verdicts"), on_error)
 

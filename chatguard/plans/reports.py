@@ -318,3 +318,26 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     from chatguard.operators.classify import InProcessModel, LexiconModel, score_replies
     replies = score_replies(MessageTables(spark, data_dir).messages(), InProcessModel(LexiconModel()))
     return verdict_per_id(replies).select("id", F.col("verdict").alias("is_hateful"), "fallback")
+
+
+def hourly_hate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and UTC hour of arrival: messages, hateful messages and
+    their share, to see when abuse peaks."""
+    t = MessageTables(spark, data_dir)
+    labelled = label_messages(t.timed_messages(), t.verdicts())
+    hour = F.date_trunc("hour", F.col("arrival")).alias("hour")
+    return (labelled.groupBy("source", hour)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("is_hateful") == 1).alias("n_hateful"))
+            .withColumn("hateful_share", F.col("n_hateful") / F.col("n_rows")))
+
+
+REPEAT_OFFENCES = 3
+
+
+def repeat_offenders(spark: SparkSession, data_dir: str, min_hateful: int = REPEAT_OFFENCES) -> DataFrame:
+    """Users with at least ``min_hateful`` hateful messages, with the share
+    of their messages that were hateful (null when none has an id)."""
+    stats = S.user_stats(MessageTables(spark, data_dir).labelled())
+    return (stats.where(F.col("hateful_count") >= min_hateful)
+            .withColumn("hateful_share", F.try_divide(F.col("hateful_count").cast("double"),
+                                                      F.col("total_count").cast("double"))))

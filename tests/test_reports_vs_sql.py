@@ -56,6 +56,8 @@ CASES = {
     "chunk_manifest": (C.chunk_manifest, Q.CHUNK_MANIFEST_SQL),
     "split_head": (C.split_head_report, Q.SPLIT_HEAD_SQL),
     "chunk_corpus": (C.chunk_corpus, Q.ASSIGN_CHUNKS_SQL),
+    "hourly_hate_trend": (R.hourly_hate_trend, Q.HOURLY_HATE_TREND_SQL),
+    "repeat_offenders": (R.repeat_offenders, Q.REPEAT_OFFENDERS_SQL),
 }
 
 
