@@ -20,27 +20,34 @@ NOT_OBJECT = "not_object"
 BAD_LABEL = "bad_label"
 
 
-def _frame_reason(parsed: Column) -> Column:
-    label_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.is_hateful", "variant"))
-    return (F.when(parsed.isNull(), F.lit(NOT_JSON))
-            .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(NOT_OBJECT))
-            .when(label_kind.isNotNull() & (label_kind != "VOID") & ~label_kind.isin(*INTEGER_KINDS),
-                  F.lit(BAD_LABEL)))
+# The message fields read from a frame in one VARIANT extraction; the label
+# stays a VARIANT so its JSON type can be checked.
+_FRAME_STRUCT = "struct<type string, id string, text string, user string, is_hateful variant>"
 
 
 def parse_frames(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the message fields and a ``reason`` column (null for good frames).
 
-    Fields are read by exact key; a missing key or JSON null gives null.
-    Escaped and raw Unicode decode to the same text.
+    Each frame is parsed once; the fields are read by exact key in one
+    extraction, a missing key or JSON null giving null.  Escaped and raw
+    Unicode decode to the same text.  ``reason`` is ``not_json`` for text
+    that is not JSON, ``not_object`` for JSON that is not an object and
+    ``bad_label`` for an object whose ``is_hateful`` is neither an integer
+    nor null.
     """
-    parsed = F.try_parse_json(F.col(value_col))
-    out = frames.withColumn("_parsed", parsed).withColumn("reason", _frame_reason(F.col("_parsed")))
+    parsed = frames.select("*", F.try_parse_json(F.col(value_col)).alias("_v"))
+    fields = parsed.select("*", F.try_variant_get("_v", "$", _FRAME_STRUCT).alias("_m"))
+    label_kind = F.schema_of_variant(F.col("_m.is_hateful"))
+    reason = (F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
+              .when(F.col("_m").isNull(), F.lit(NOT_OBJECT))
+              .when(label_kind.isNotNull() & (label_kind != "VOID") & ~label_kind.isin(*INTEGER_KINDS),
+                    F.lit(BAD_LABEL)))
+    out = fields.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    for name in ("type", "id", "text", "user"):
-        out = out.withColumn(name, F.when(ok, F.try_variant_get("_parsed", f"$.{name}", "string")))
-    out = out.withColumn("is_hateful", F.when(ok, F.try_variant_get("_parsed", "$.is_hateful", "int")))
-    return out.drop("_parsed")
+    return out.select(
+        *frames.columns, "reason",
+        *[F.when(ok, F.col(f"_m.{name}")).alias(name) for name in ("type", "id", "text", "user")],
+        F.when(ok, F.try_variant_get("_m.is_hateful", "$", "int")).alias("is_hateful"))
 
 
 def decode_frames(frames: DataFrame, value_col: str = "value",
