@@ -133,3 +133,29 @@ def top_active_users(stats: DataFrame, k: int = 5) -> DataFrame:
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The most frequent words."""
     return top_k(counts, "count", "word", k, ["word", "count"])
+
+
+def first_offences(labelled: DataFrame, order: tuple[str, ...] = ("arrival", "source", "id", "text")) -> DataFrame:
+    """Per user with a hateful message: the first one and how many of the
+    user's messages came before it.
+
+    Messages of a user are ordered by ``order`` ascending, nulls first in
+    each column; rows equal on all of ``order`` are one place, so none of
+    them counts as before another.  The first offence is a ``min`` over the
+    ordering struct, combined map-side, and the count is a join on one row
+    per user followed by a partial count, so a user with a large share of
+    all messages is never gathered into one task.  Null users form one
+    group.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    keyed = labelled.select("user", key.alias("_key"), (F.col("is_hateful") == 1).alias("_hate"))
+    firsts = (labelled.where(F.col("is_hateful") == 1)
+              .groupBy("user").agg(F.min(key).alias("_first")))
+    before = (keyed.join(firsts.withColumnRenamed("user", "_user"),
+                         keyed["user"].eqNullSafe(F.col("_user")))
+              .groupBy("_user", "_first")
+              .agg(F.count_if(F.col("_key") < F.col("_first")).alias("messages_before")))
+    return before.select(F.col("_user").alias("user"),
+                         *[F.col("_first")[c].alias("first_offence_at" if c == "arrival" else c)
+                           for c in order],
+                         "messages_before")

@@ -313,3 +313,18 @@ REPEAT_OFFENDERS_SQL = _STATS + """
 SELECT "user", hateful_count, total_count,
        CASE WHEN total_count > 0 THEN hateful_count::DOUBLE / total_count END AS hateful_share
 FROM user_stats WHERE hateful_count >= 3"""
+
+USER_FIRST_OFFENCE_SQL = _with(_FEED_DECODED, _FEED_ROWS, _TIMED, _VERDICTS) + """,
+lab AS (SELECT t.*, coalesce(v.verdict, t.is_hateful) AS label
+        FROM timed t LEFT JOIN verdicts v ON t.id = v.id AND t.text IS NOT NULL),
+ranked AS (
+  SELECT *,
+         rank() OVER (PARTITION BY "user"
+                      ORDER BY arrival NULLS FIRST, source NULLS FIRST, id NULLS FIRST, text NULLS FIRST) - 1
+           AS messages_before,
+         row_number() OVER (PARTITION BY "user", label = 1
+                            ORDER BY arrival NULLS FIRST, source NULLS FIRST, id NULLS FIRST, text NULLS FIRST)
+           AS n_in_label
+  FROM lab)
+SELECT "user", arrival AS first_offence_at, source, id, text, messages_before
+FROM ranked WHERE label = 1 AND n_in_label = 1"""

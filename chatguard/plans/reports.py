@@ -341,3 +341,11 @@ def repeat_offenders(spark: SparkSession, data_dir: str, min_hateful: int = REPE
     return (stats.where(F.col("hateful_count") >= min_hateful)
             .withColumn("hateful_share", F.try_divide(F.col("hateful_count").cast("double"),
                                                       F.col("total_count").cast("double"))))
+
+
+def user_first_offence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first hateful message (by arrival, then route, id and
+    text) and how many of the user's messages came before it, to see whether
+    abuse starts at once or after a while."""
+    t = MessageTables(spark, data_dir)
+    return S.first_offences(label_messages(t.timed_messages(), t.verdicts()))

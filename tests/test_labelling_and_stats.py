@@ -95,3 +95,21 @@ def test_conform_binds_by_name(spark):
     assert [tuple(r) for r in got] == [("inbound", "1", "t", "u", None), ("archive", "2", "", None, 1)]
     with pytest.raises(ValueError):
         conform_messages(df.drop("user"))
+
+
+def test_first_offences_order_ties_and_null_users(spark):
+    from datetime import datetime
+
+    from chatguard.operators.stats import first_offences
+    t0, t1, t2 = datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 11)
+    # Rows made up for the test: "ana" offends in the second file after two messages,
+    # a repeated hateful row ties with itself, "bob" never offends, the null user offends first.
+    rows = [("ana", t0, "file", "1", "hi", 0), ("ana", t0, "file", "2", "yo", None),
+            ("ana", t1, "file", "4", "bad", 1), ("ana", t1, "file", "4", "bad", 1),
+            ("ana", t1, "file", "3", "ok", 0), ("ana", t2, "feed", "5", "worse", 1),
+            ("bob", t0, "file", "6", "fine", 0),
+            (None, t0, "feed", None, "x", 1), (None, t1, "feed", "7", "y", 0)]
+    df = spark.createDataFrame(
+        rows, "user string, arrival timestamp, source string, id string, text string, is_hateful int")
+    got = sorted((tuple(r) for r in first_offences(df).collect()), key=lambda r: str(r[0]))
+    assert got == [(None, t0, "feed", None, "x", 0), ("ana", t1, "file", "4", "bad", 3)]
