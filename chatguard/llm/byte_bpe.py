@@ -16,7 +16,9 @@ Decoding looks every id up in the table of token bytes.
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -28,13 +30,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import stored, tokenizer_file
+from chatguard.llm.common import limit_batches, stored, tokenizer_file
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern these ranks belong to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 48_000_000   # text of one block, unless a single document is longer
+BLOCK_CHARACTERS = 24_000_000   # text of one block, unless a single document is longer
 SHARDS_PER_BLOCK = 16           # lists that the words of a block are dealt into
+PACKET_CODES = 1_000_000        # words in one row of documents, unless a single document has more
+BETWEEN_WORDS = b"\xff"         # never part of UTF-8
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers compressed by byte: first all low bytes."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,37 +58,66 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _split_into_blocks(batches: Iterator[pd.DataFrame], block_characters: int,
-                       shards: int) -> Iterator[pd.DataFrame]:
-    pattern = regex.compile(SPLIT_PATTERN)
-    task = TaskContext.get().partitionId()
-    pack = zstandard.ZstdCompressor(level=1).compress
-    position: dict[str, int] = {}
-    block, characters = 0, 0
-
-    def words() -> pd.DataFrame:
-        lists: list[tuple[list[str], list[int]]] = [([], []) for _ in range(shards)]
-        for word, at in position.items():
-            shard = lists[xxhash.xxh32_intdigest(word.encode()) % shards]
-            shard[0].append(word)
-            shard[1].append(at)
-        return pd.DataFrame({"block": (task << 32) + block, "shard": range(shards), "row": None, "words": [w for w, _ in lists],
-                             "positions": [pack(np.array(p, "<u4").tobytes()) for _, p in lists]})
-
+class _Block:
+    """Documents as numbers of words, and the words in the order first seen."""
+
+    def __init__(self, number: int):
+        self.number = number
+        self.words: dict[str, int] = defaultdict(count().__next__)
+        self.rows: list = []
+        self.documents: list[np.ndarray] = []
+        self.characters = 0
+
+    def add(self, row, words: list[str], characters: int) -> None:
+        self.rows.append(row)
+        self.documents.append(np.fromiter(map(self.words.__getitem__, words), np.uint32, len(words)))
+        self.characters += characters
+
+    def written(self, shards: int) -> Iterator[pd.DataFrame]:
+        """One row per list of words, then rows of documents.
+
+        A word is numbered by its list and its place there.  Frequent words
+        come first, so most numbers are small; equally frequent ones are in
+        alphabetical order, which compresses well.
+        """
+        words = list(self.words)
+        codes = np.zeros(len(words), np.uint32)
+        lists: list[list[bytes]] = [[] for _ in range(shards)]
+        often = np.bincount(np.concatenate(self.documents), minlength=len(words)).tolist() if words else []
+        for i in sorted(range(len(words)), key=lambda i: (-often[i], words[i])):
+            word = words[i].encode()
+            shard = xxhash.xxh32_intdigest(word) % shards
+            codes[i] = len(lists[shard]) * shards + shard
+            lists[shard].append(word)
+        compress = zstandard.ZstdCompressor(level=3).compress
+        yield self._frame(shard=range(shards), words=[compress(BETWEEN_WORDS.join(w)) for w in lists])
+        start, held = 0, 0
+        for end, document in enumerate(self.documents, 1):
+            held += len(document)
+            if held >= PACKET_CODES or end == len(self.documents):
+                part = self.documents[start:end]
+                yield self._frame(rows=[self.rows[start:end]], sizes=[_packed(np.array([len(d) for d in part]))],
+                                  codes=[_packed(codes[np.concatenate(part)])])
+                start, held = end, 0
+
+    def _frame(self, **columns) -> pd.DataFrame:
+        return pd.DataFrame({"block": self.number, "shard": None, "words": None, "rows": None, "sizes": None,
+                             "codes": None} | columns, index=range(len(next(iter(columns.values())))))
+
+
+def _split_into_blocks(batches: Iterator[pd.DataFrame], block_characters: int, shards: int) -> Iterator[pd.DataFrame]:
+    split = regex.compile(SPLIT_PATTERN).findall
+    first = TaskContext.get().partitionId() << 32
+    block = _Block(first)
     for batch in batches:
-        rows = []
-        for row, text in zip(batch["row"], batch["text"]):
+        for row, text in zip(batch["row"].astype(object), batch["text"]):
             text = text or ""
-            if characters and characters + len(text) > block_characters:
-                yield pd.DataFrame(rows, columns=["block", "shard", "row", "words", "positions"])
-                yield words()
-                rows, position, characters, block = [], {}, 0, block + 1
-            found = [position.setdefault(word, len(position)) for word in pattern.findall(text)]
-            characters += len(text)
-            rows.append(((task << 32) + block, None, row, None, pack(np.array(found, "<u4").tobytes())))
-        yield pd.DataFrame(rows, columns=["block", "shard", "row", "words", "positions"])
-    if characters:
-        yield words()
+            if block.characters and block.characters + len(text) > block_characters:
+                yield from block.written(shards)
+                block = _Block(block.number + 1)
+            block.add(row, split(text), len(text))
+    if block.rows:
+        yield from block.written(shards)
 
 
 def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder: str | None = None,
@@ -85,6 +129,7 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
     token is ordinary text.  One row comes back per input row, also for
     repeated or null keys.
     """
+    limit_batches(documents.sparkSession)
     ranks = read_ranks(tokenizer_file(BYTE_RANKS, folder))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,37 +137,40 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        encoded: dict[str, bytes] = {}
+        unpack = zstandard.ZstdDecompressor().decompress
+        encoded: dict[bytes, list[int]] = {}
         for batch in batches:
             ids, sizes = [], []
-            for words in batch["words"]:
-                for word in words:
+            for words in map(unpack, batch["words"]):
+                found = []
+                for word in words.split(BETWEEN_WORDS) if words else []:
                     if word not in encoded:
-                        encoded[word] = np.array(bpe._encode_single_piece(word), "<u4").tobytes()
-                found = [encoded[word] for word in words]
-                ids.append(b"".join(found))
-                sizes.append(np.array([len(f) for f in found], "<u4").tobytes())
-            yield pd.DataFrame({"block": batch["block"], "positions": batch["positions"], "ids": ids, "sizes": sizes})
+                        encoded[word] = bpe._encode_single_piece(word)
+                    found.append(encoded[word])
+                ids.append(_packed(np.array(list(chain.from_iterable(found)), np.uint32)))
+                sizes.append(_packed(np.array([len(f) for f in found], np.uint32)))
+            yield pd.DataFrame({"block": batch["block"], "shard": batch["shard"], "ids": ids, "sizes": sizes})
 
     def reassemble(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
-        unpack = zstandard.ZstdDecompressor().decompress
-        by_position: dict[int, bytes] = {}
-        for at, ids, sizes in zip(lists["positions"], lists["ids"], lists["sizes"]):
-            ends = np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64).tolist()
-            for p, start, end in zip(np.frombuffer(unpack(at), "<u4").tolist(), [0, *ends], ends):
-                by_position[p] = ids[start:end]
-        ids = [b"".join(map(by_position.__getitem__, np.frombuffer(unpack(p), "<u4").tolist()))
-               for p in texts["positions"]]
-        return pd.DataFrame({"row": texts["row"], "ids": ids})
+        by_code: dict[int, bytes] = {}
+        for shard, ids, sizes in zip(lists["shard"], lists["ids"], lists["sizes"]):
+            ids, ends = _unpacked(ids).tobytes(), (4 * np.cumsum(_unpacked(sizes), dtype=np.int64)).tolist()
+            for place, (start, end) in enumerate(zip([0, *ends], ends)):
+                by_code[place * shards + shard] = ids[start:end]
+        rows, found = [], []
+        for packet, sizes, codes in zip(texts["rows"], texts["sizes"], texts["codes"]):
+            rows += list(packet)
+            parts = iter(map(by_code.__getitem__, _unpacked(codes).tolist()))
+            found += [b"".join(islice(parts, size)) for size in _unpacked(sizes).tolist()]
+        return pd.DataFrame({"row": pd.Series(rows, dtype=object), "ids": pd.Series(found, dtype=object)})
 
     rows = documents.select(F.col(key).alias("row"), F.col(text).alias("text"))
     key_type = rows.schema["row"].dataType.simpleString()
     blocks = stored(rows.mapInPandas(
-        split, f"block bigint, shard int, row {key_type}, words array<string>, positions binary"), "bpe-blocks")
-    lists = (blocks.where(F.col("shard").isNotNull()).select("block", "shard", "words", "positions")
-             .repartition("shard").drop("shard")
-             .mapInPandas(encode_words, "block bigint, positions binary, ids binary, sizes binary"))
-    texts = blocks.where(F.col("shard").isNull()).select("block", "row", "positions")
+        split, f"block bigint, shard int, words binary, rows array<{key_type}>, sizes binary, codes binary"), "bpe-blocks")
+    lists = (blocks.where("shard IS NOT NULL").select("block", "shard", "words").repartition("shard")
+             .mapInPandas(encode_words, "block bigint, shard int, ids binary, sizes binary"))
+    texts = blocks.where("shard IS NULL").select("block", "rows", "sizes", "codes")
     return (texts.groupBy("block").cogroup(lists.groupBy("block"))
             .applyInPandas(reassemble, f"row {key_type}, ids binary")
             .select(F.col("row").alias(key), (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "ids"))

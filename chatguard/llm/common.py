@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatguard.session import scratch_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 500
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that the
@@ -18,6 +21,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def limit_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
+    """Have Spark hand at most ``rows`` rows at a time to Python tasks.
+
+    The usual 10,000 rows are too many when texts are long: they are in memory
+    several times over.  This changes the session's setting, which Spark reads
+    when a job starts; a lower setting stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= rows:
+        spark.conf.set(BATCH_SETTING, str(rows))
+
+
 def id_remainder(key: Column, parts: int) -> Column:
     """crc32 of the key written as text, modulo ``parts``: splits rows into
     folds that stay the same from run to run."""

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatguard.llm.common import limit_batches
+
 SHORTEST, USUAL, LONGEST = 12, 40, 160     # chunk sizes in bytes
 STRICT_BITS, LOOSE_BITS = 7, 4             # bits that must vanish before and after the usual size
 
@@ -103,6 +105,8 @@ def compare_texts(documents: DataFrame, text: str, others: list[str]) -> DataFra
     ``likeness``, in the order of ``others``.  Null texts count as empty; an
     empty text has the empty fingerprint, and equal texts have equal ones.
     """
+    limit_batches(documents.sparkSession)
+
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
             rows = []

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import sampled
+from chatguard.llm.common import limit_batches, sampled
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS = 40_000   # labelled documents the model is fitted on, at most about
@@ -113,6 +113,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     if not model.counts:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
 
+    limit_batches(documents.sparkSession)
+
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = WordScorer(model)
         names = scorer.languages

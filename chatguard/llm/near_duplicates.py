@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import stored
+from chatguard.llm.common import limit_batches, stored
 from chatguard.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -174,6 +174,7 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", key: str = "d
     that share a key count as one document.  A row without key has no
     component and is kept.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     signed = stored(_signatures(rows, shingle_words), "signatures")
     pairs = stored(_candidates(signed), "candidates")

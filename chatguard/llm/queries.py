@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatguard.llm import byte_bpe, host_reputation, language_id, packing, toxicity, vector_search
-from chatguard.llm.common import id_remainder, stored
+from chatguard.llm.common import id_remainder, limit_batches, stored
 from chatguard.llm.host_reputation import ALLOW, BLOCK, Rule
 from chatguard.llm.main_text import extract_main_text
 from chatguard.llm.near_duplicates import find_near_duplicates
@@ -52,6 +52,7 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
+    limit_batches(spark)
     pages = read_table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import sampled
+from chatguard.llm.common import limit_batches, sampled
 
 MAX_DOCUMENTS = 8_000     # labelled documents per class that training reads, at most about
 MAX_TOXIC_WORDS = 1_500
@@ -129,6 +129,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", ke
     chosen by a hash of the key, so the labels joined to the documents have a
     bounded size.  Without toxic examples nothing is ever scored toxic.
     """
+    limit_batches(documents.sparkSession)
     marked = (labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
               .groupBy(key).agg(F.max(label).cast("int").alias("toxic")))
     sizes = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -191,6 +192,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, text: str, shares: di
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity`` from 0 to 1.  Null and empty texts have no evidence
     and get the lowest score."""
+    limit_batches(documents.sparkSession)
+
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         comparison = WindowComparison(model)
         for texts in batches:

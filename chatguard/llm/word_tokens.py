@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chatguard.llm.common import tokenizer_file
+from chatguard.llm.common import limit_batches, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 1           # id put after every document
@@ -49,6 +49,7 @@ def token_pieces(documents: DataFrame, capacity: int, text: str = "text", key: s
     cut.  Null texts count as empty.  Columns: ``key``, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids_crc32`` of its ids.
     """
+    limit_batches(documents.sparkSession)
     with open(tokenizer_file(WORD_TOKENIZER, folder), encoding="utf-8") as source:
         definition = source.read()
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
