@@ -35,9 +35,9 @@ from chatguard.llm.common import limit_batches, stored, tokenizer_file
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern these ranks belong to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 24_000_000   # text of one block, unless a single document is longer
+BLOCK_CHARACTERS = 12_000_000   # text of one block, unless a single document is longer
 SHARDS_PER_BLOCK = 16           # lists that the words of a block are dealt into
-PACKET_CODES = 1_000_000        # words in one row of documents, unless a single document has more
+PACKET_CODES = 250_000        # words in one row of documents, unless a single document has more
 BETWEEN_WORDS = b"\xff"         # never part of UTF-8
 
 
@@ -89,7 +89,7 @@ class _Block:
             shard = xxhash.xxh32_intdigest(word) % shards
             codes[i] = len(lists[shard]) * shards + shard
             lists[shard].append(word)
-        compress = zstandard.ZstdCompressor(level=3).compress
+        compress = zstandard.ZstdCompressor(level=9).compress
         yield self._frame(shard=range(shards), words=[compress(BETWEEN_WORDS.join(w)) for w in lists])
         start, held = 0, 0
         for end, document in enumerate(self.documents, 1):
