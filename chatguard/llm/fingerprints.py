@@ -104,6 +104,7 @@ def compare_texts(documents: DataFrame, text: str, others: list[str]) -> DataFra
     Adds ``fingerprint`` and the arrays ``other_fingerprints`` and
     ``likeness``, in the order of ``others``.  Null texts count as empty; an
     empty text has the empty fingerprint, and equal texts have equal ones.
+    Columns with the names of new ones are replaced.
     """
     limit_batches(documents.sparkSession)
 
@@ -118,4 +119,4 @@ def compare_texts(documents: DataFrame, text: str, others: list[str]) -> DataFra
 
     compared = F.pandas_udf(compare, "fingerprint string, other_fingerprints array<string>, likeness array<double>")
     return (documents.withColumn("_f", compared(*[F.col(c) for c in [text, *others]]))
-            .select(*documents.columns, "_f.*"))
+            .select(*documents.drop("fingerprint", "other_fingerprints", "likeness").columns, "_f.*"))

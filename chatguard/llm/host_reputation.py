@@ -112,11 +112,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], url: st
     host's ``expected`` share of good pages.
 
     ``outcomes`` holds ``host`` and ``good``.  Hosts it does not know are
-    allowed unless a rule blocks them; their share is null.
+    allowed unless a rule blocks them; their share is null.  A null url has an
+    empty host and path.  Columns of ``pages`` with the names of new ones are
+    replaced.
     """
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
     reputation = host_reputation(outcomes).select("host", "expected", "upper")
-    return (pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
+    return (pages.drop("expected", "upper").withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
             .join(reputation, "host", "left")
             .withColumns({"rule": rule, "verdict": F.coalesce(
                 ruled, F.when(F.col("upper") < least_good, F.lit(BLOCK)).otherwise(F.lit(ALLOW)))})

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,17 +37,43 @@ BOILERPLATE = re.compile(
     r"|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 
 
-class _Lines(HTMLParser):
-    """Collects ``[text, characters outside links]`` per line."""
+# A comment, a declaration or a tag with its attributes.  What never ends runs to
+# the end of the page.  Nothing is scanned twice, so odd pages take no longer.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.IGNORECASE | re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++))""")
+# Elements whose content is no markup; it ends at their end tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
+       for tag in ("iframe", "noscript", "script", "style", "textarea", "title")}
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+
+class _Lines:
+    """Collects ``(text, characters outside links)`` per line of a page."""
+
+    def __init__(self, html: str):
         self.lines: list[tuple[str, int]] = []
         self.parts: list[str] = []
         self.plain = 0
         self.links = 0
-        self.skipped: list[str] = []    # open elements from the outermost skipped one on
+        self.skipped, self.depth = "", 0    # element being skipped, and how many of its name are open
         self.article = 0
+        at = 0
+        while found := MARKUP.search(html, at):
+            self.text(html[at:found.start()])
+            at = found.end()
+            if not found[2]:
+                continue
+            tag = found[2].lower()
+            if found[1]:
+                self.end_tag(tag)
+                continue
+            self.start_tag(tag, found[3])
+            if tag in RAW:
+                end = RAW[tag].search(html, at)
+                at = end.start() if end else len(html)
+        self.text(html[at:])
+        self.end_line()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -55,44 +81,43 @@ class _Lines(HTMLParser):
             self.lines.append((text, min(self.plain, len(text))))
         self.parts, self.plain = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if self.skipped == "p" and tag not in INLINE:
+            self.skipped = ""    # a block ends an open paragraph
         if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
+            self.depth += tag == self.skipped
             return
-        if tag in VOID and tag != "br" and tag != "hr":
+        if tag in VOID and tag not in ("br", "hr"):
             return
-        named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        named = " ".join(a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(attributes)
+                         if a[1].lower() in ("class", "id", "role"))
         # An article's own header holds its headline.
         unwanted = tag in SKIPPED and not (tag == "header" and self.article)
         if unwanted or (tag not in ("html", "body", "article", "main") and named and BOILERPLATE.search(named)):
             self.end_line()
             self.lines += [("", 0)] * WINDOW
             if tag not in VOID:
-                self.skipped.append(tag)
+                self.skipped, self.depth = tag, 1
             return
         self.article += tag == "article"
         self.links += tag == "a"
         if tag not in INLINE:
             self.end_line()
 
-    def handle_startendtag(self, tag, attrs):
-        if not self.skipped and tag not in INLINE:
-            self.end_line()
-
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
+            self.depth -= tag == self.skipped
+            if not self.depth:
+                self.skipped = ""
             return
         self.article = max(0, self.article - (tag == "article"))
         self.links = max(0, self.links - (tag == "a"))
         if tag not in INLINE:
             self.end_line()
 
-    def handle_data(self, data):
-        if not self.skipped:
+    def text(self, data: str) -> None:
+        if data and not self.skipped:
+            data = unescape(data)
             self.parts.append(data)
             if not self.links:
                 self.plain += len(data)
@@ -107,11 +132,7 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    lines = _Lines(html).lines
     lengths = [n for _, n in lines] + [0] * WINDOW
     windows = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
     surge = min(SURGE, max(windows, default=0))

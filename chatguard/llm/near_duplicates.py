@@ -168,11 +168,12 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", key: str = "d
     ``kept``.
 
     Documents are linked when their shingle sets have at least ``percent``
-    per cent in common (intersection over union).  ``component_id`` is the
+    per cent in common (intersection over union); the bands are made for 80 and
+    more, below that links are missed.  ``component_id`` is the
     smallest key that links reach, and the document with that key is kept.
     Null and blank texts have no shingles and are linked with nothing.  Rows
-    that share a key count as one document.  A row without key has no
-    component and is kept.
+    that share a key are one document of the graph, linked by each of their
+    texts.  A row without key has no component and is kept.
     """
     limit_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 CAPACITY = 4096
 ROUNDS = 150     # configurations priced for the linear program
-STEP = 0.5       # how strongly a covered length gets cheaper
+SHARE = 0.25     # of what a configuration could fill, given to it per round
+STEP = 2.0       # how strongly a covered length gets cheaper
 
 
 def _best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
@@ -59,35 +60,23 @@ def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int
                          rounds: int = ROUNDS) -> list[tuple[dict[int, int], float]]:
     """Fractional packing: configurations and how many sequences take each.
 
-    ``lengths`` ascend.  Prices start in proportion to length; each round
-    adds the configuration worth most and discounts what it covers, relative
-    to how often it is needed.
+    ``lengths`` ascend.  Prices start in proportion to length.  Each round
+    gives the configuration worth most a share of the sequences that its
+    scarcest length could fill, and discounts the lengths by how much of their
+    need is covered.  In the end all amounts are scaled so that no length is
+    used more often than it occurs.
     """
     logs = np.log(lengths / capacity)
     covered = np.zeros(len(lengths))
-    found: list[dict[int, int]] = []
+    amounts: dict[tuple, float] = {}
     for _ in range(rounds):
-        # What a sequence of this kind would add, relative to the need.
-        configuration = _best_configuration(lengths, np.exp(logs - STEP * covered), capacity)
-        found.append(configuration)
-        most = min(counts[i] / n for i, n in configuration.items())
-        for i, n in configuration.items():
-            covered[i] += n * most / counts[i]
-    return _amounts(found, counts)
-
-
-def _amounts(configurations: list[dict[int, int]], counts: np.ndarray) -> list[tuple[dict[int, int], float]]:
-    """Give every configuration, in turn, the sequences its scarcest length
-    still allows."""
-    left = counts.astype(float).copy()
-    amounts = []
-    for configuration in configurations:
-        x = min(left[i] / n for i, n in configuration.items())
-        if x > 0:
-            for i, n in configuration.items():
-                left[i] -= n * x
-            amounts.append((configuration, x))
-    return amounts
+        configuration = tuple(_best_configuration(lengths, np.exp(logs - STEP * covered), capacity).items())
+        amount = SHARE * min(counts[i] / n for i, n in configuration)
+        amounts[configuration] = amounts.get(configuration, 0) + amount
+        for i, n in configuration:
+            covered[i] += n * amount / counts[i]
+    most = max(1.0, covered.max())
+    return [(dict(configuration), amount / most) for configuration, amount in amounts.items()]
 
 
 @dataclass
@@ -157,8 +146,10 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY,
     Sequences are filled from 0 without gaps.  ``pieces`` is read twice and
     must give the same rows both times, as a stored table does.  Ranks within
     a length are counted per file split first, so a length that most rows
-    share does not gather in one task.
+    share does not gather in one task.  Columns named ``sequence_id`` or
+    ``offset`` are replaced; without rows the result is empty.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     histogram = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}
     plan = plan_packing(histogram, capacity, rounds)
     slice_of = F.pmod(F.xxhash64(*[F.col(c) for c in pieces.columns]), F.lit(max(1, sum(histogram.values()) // 50_000)))

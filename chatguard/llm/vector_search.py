@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import sampled
+from chatguard.llm.common import sampled, stored
 
 CENTROIDS = 64            # per half
 TRAINING_VECTORS = 20_000   # the centroids are fitted on about as many, at most
@@ -82,14 +82,16 @@ def _fit_centroids(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of the rows that take part: those with
+    """``id`` and ``vector`` of the rows that take part: those with
     a key and a vector that is not null, not zero, free of null or non-finite
-    components and as long as most of them."""
+    components and as long as most of them.  Rows that share a key count as one,
+    with the greatest of their vectors."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = rows.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
-        F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+        F.col(key).alias("id"), F.col(vector).alias("vector"))
     sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (sizes["n"] if sizes else 0))
+    rows = rows.where(F.size("vector") == (sizes["n"] if sizes else 0))
+    return stored(rows.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
 
 
 def _array(column: pd.Series) -> np.ndarray:

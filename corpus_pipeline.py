@@ -18,18 +18,24 @@ from chatguard.sources.tables import read_table
 LEAST_CONFIDENCE = 0.5   # of the language found, for a document to stay
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Documents as ``document`` beside their text, so that columns added by an
+    operator never meet columns of the same name."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter,
     and those for which no language is more likely than all others."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    found = language_id.identify_languages(_whole(docs), language_id.fit_languages(docs))
     return found.where((F.col("lang_pred") != language_id.UNDETERMINED)
-                       & (F.col("lang_score") >= LEAST_CONFIDENCE)).select(*docs.columns)
+                       & (F.col("lang_score") >= LEAST_CONFIDENCE)).select("document.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model scores as toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.DECISION).select(*docs.columns)
+    return toxicity.score_toxicity(_whole(docs), model).where(F.col("toxicity") < toxicity.DECISION).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
