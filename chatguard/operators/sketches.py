@@ -30,21 +30,8 @@ def approx_top_words(words: DataFrame, k: int = 10, max_items_tracked: int = MAX
 def approx_top_users(messages: DataFrame, k: int = 5, max_items_tracked: int = MAX_ITEMS_TRACKED) -> DataFrame:
     """The ``k`` users with most messages having an id, estimated.
 
-    The sketch skips nulls, so the null user's count is taken exactly in
-    the same aggregation and competes with the sketch's candidates.
+    The null user counts as one user.
     """
-    counted = messages.where(F.col("id").isNotNull())
-    top = counted.agg(
-        F.expr(f"approx_top_k(user, {int(k)}, {int(max_items_tracked)})").alias("top"),
-        F.count_if(F.col("user").isNull()).alias("null_count"))
-    candidates = top.select(F.concat(
-        F.col("top"),
-        F.when(F.col("null_count") > 0,
-               F.array(F.struct(F.lit(None).cast("string").alias("item"),
-                                F.col("null_count").alias("count"))))
-        .otherwise(F.array().cast("array<struct<item:string,count:bigint>>"))).alias("all"))
-    ordered = candidates.select(F.slice(F.sort_array(F.transform(
-        "all", lambda e: F.struct((-e["count"]).alias("neg"), e["item"].isNull().alias("is_null"),
-                                  e["item"].alias("item"), e["count"].alias("count")))), 1, k).alias("top"))
-    return _ranked(ordered.select(F.transform("top", lambda e: F.struct(
-        e["item"].alias("item"), e["count"].alias("count"))).alias("top")), "user", "total_count", k)
+    top = messages.where(F.col("id").isNotNull()).agg(
+        F.expr(f"approx_top_k(user, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    return _ranked(top, "user", "total_count", k)

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from chatguard.functions.text import tokens
 
-# Above this many stop words the list is applied by an anti join instead of
-# an in-memory set inside the filter expression.
-STOP_SET_LIMIT = 100_000
-
-
 def user_stats(labelled: DataFrame) -> DataFrame:
     """Per user: rows labelled exactly 1 and rows with a non-null id.
 
@@ -35,35 +30,28 @@ def tokenize(messages: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
             .select(*keep, (F.col("pos") + 1).cast("int").alias("position"), "word"))
 
 
-def stop_word_values(stop_words) -> list[str] | DataFrame:
-    """Lower-cased distinct stop words as a list, or as a one-column frame
-    when the configured list is too large to hold in the filter."""
-    if isinstance(stop_words, DataFrame):
-        words = stop_words.select(F.lower("word").alias("word")).distinct()
-        if words.limit(STOP_SET_LIMIT + 1).count() > STOP_SET_LIMIT:
-            return words
-        return sorted(r.word for r in words.collect())
-    return sorted({w.lower() for w in stop_words})
+def _lower(word: Column) -> Column:
+    """Lower case letter by letter.  Java lowers these two by their context."""
+    return F.lower(F.translate(word, "\u0130\u03a3", "i\u03c3"))
 
 
 def drop_stop_words(words: DataFrame, stop_words) -> DataFrame:
     """Drop words whose lower case is a stop word; kept words keep their case.
 
-    ``stop_words`` is a list of words or a frame with a ``word`` column.
+    ``stop_words`` is a list of words or a frame with a ``word`` column; a
+    null in it matches nothing.
     """
-    values = stop_word_values(stop_words)
-    if isinstance(values, DataFrame):
-        keyed = words.withColumn("_lw", F.lower("word"))
-        return keyed.join(values.withColumnRenamed("word", "_lw"), "_lw", "left_anti").drop("_lw")
-    if not values:
-        return words
-    return words.where(~F.lower("word").isin(values))
+    if not isinstance(stop_words, DataFrame):
+        stop_words = words.sparkSession.createDataFrame([(w,) for w in stop_words], "word string")
+    listed = stop_words.select(_lower(F.col("word")).alias("_lw")).distinct()
+    return words.withColumn("_lw", _lower(F.col("word"))).join(listed, "_lw", "left_anti").drop("_lw")
 
 
 def word_counts(messages: DataFrame, stop_words) -> DataFrame:
-    """Case-sensitive count of every word, stop words dropped."""
-    return (drop_stop_words(tokenize(messages, keep=()), stop_words)
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    """Case-sensitive count of every word, stop words dropped.  Words are
+    counted first, so the stop list meets one row per word."""
+    counted = tokenize(messages, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return drop_stop_words(counted, stop_words)
 
 
 def merge_user_stats(*parts: DataFrame) -> DataFrame:

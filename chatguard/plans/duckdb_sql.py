@@ -310,9 +310,9 @@ FROM timed t LEFT JOIN verdicts v ON t.id = v.id AND t.text IS NOT NULL
 GROUP BY ALL"""
 
 REPEAT_OFFENDERS_SQL = _STATS + """
-SELECT "user", hateful_count, total_count,
-       CASE WHEN total_count > 0 THEN hateful_count::DOUBLE / total_count END AS hateful_share
-FROM user_stats WHERE hateful_count >= 3"""
+SELECT "user", count(*) FILTER (WHERE is_hateful = 1) AS hateful_count, count(id) AS total_count,
+       (count(*) FILTER (WHERE is_hateful = 1))::DOUBLE / count(*) AS hateful_share
+FROM labelled GROUP BY "user" HAVING count(*) FILTER (WHERE is_hateful = 1) >= 3"""
 
 USER_FIRST_OFFENCE_SQL = _with(_FEED_DECODED, _FEED_ROWS, _TIMED, _VERDICTS) + """,
 lab AS (SELECT t.*, coalesce(v.verdict, t.is_hateful) AS label

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from chatguard.functions.text import clean_text
 from chatguard.functions.timefmt import format_snapshot_time as render_time
+from chatguard.functions.timefmt import utc_hour
 from chatguard.operators import stats as S
 from chatguard.operators.labelling import (ON_ERROR_KEEP, fallback_verdicts, hateful_only,
                                            label_messages, verdict_per_id)
 from chatguard.operators.snapshot import build_snapshot, snapshot_json
 from chatguard.plans.messages import FEED, FILE, MessageTables
+from chatguard.schemas import STORED_FIELDS
+from chatguard.session import scratch_path
 from chatguard.sources.feed import decode_frames, quarantine_frames
+from chatguard.streaming.state import write_batch_partition
 
 LABELLED_COLUMNS = ["type", "id", "text", "user", "is_hateful", "source",
                     "incoming_is_hateful", "detected_is_hateful"]
@@ -80,8 +84,12 @@ def hateful_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four stored columns of every labelled message."""
-    return MessageTables(spark, data_dir).labelled().select("id", "is_hateful", "text", "user")
+    """Store the four columns of every labelled message as one batch, and
+    return what the store holds.  Storing the batch again replaces it."""
+    rows = MessageTables(spark, data_dir).labelled().select(*STORED_FIELDS)
+    path = scratch_path(spark, "message-store")
+    write_batch_partition(rows, path, 0)
+    return spark.read.parquet(path).select(*STORED_FIELDS)
 
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,17 +257,23 @@ def orphan_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("group_no", "id", "reply_status", "is_hateful"))
 
 
+def _every_route(counts: DataFrame) -> DataFrame:
+    """Counts per route, with zeros for a route that has no rows."""
+    routes = counts.sparkSession.createDataFrame([(FILE,), (FEED,)], "source string")
+    return routes.join(counts, "source", "left").na.fill(0)
+
+
 def verdict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: messages sent, answered, answered only by failed requests,
     and unanswered."""
     t = MessageTables(spark, data_dir)
     sent = t.messages().where(F.col("id").isNotNull() & F.col("text").isNotNull())
     covered = label_messages(sent, t.verdicts(), extra=("fallback",))
-    return covered.groupBy("source").agg(
+    return _every_route(covered.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_sent"),
         F.count_if(F.col("detected_is_hateful").isNotNull() & ~F.col("fallback")).alias("answered"),
         F.count_if(F.col("fallback")).alias("fallback_only"),
-        F.count_if(F.col("detected_is_hateful").isNull()).alias("unanswered"))
+        F.count_if(F.col("detected_is_hateful").isNull()).alias("unanswered")))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +298,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirty values per message route."""
     from chatguard.operators.quality import message_quality
-    return message_quality(MessageTables(spark, data_dir).messages())
+    return _every_route(message_quality(MessageTables(spark, data_dir).messages()))
 
 
 def repeated_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +339,7 @@ def hourly_hate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     their share, to see when abuse peaks."""
     t = MessageTables(spark, data_dir)
     labelled = label_messages(t.timed_messages(), t.verdicts())
-    hour = F.date_trunc("hour", F.col("arrival")).alias("hour")
+    hour = utc_hour(F.col("arrival")).alias("hour")
     return (labelled.groupBy("source", hour)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("is_hateful") == 1).alias("n_hateful"))
             .withColumn("hateful_share", F.col("n_hateful") / F.col("n_rows")))
@@ -336,11 +350,11 @@ REPEAT_OFFENCES = 3
 
 def repeat_offenders(spark: SparkSession, data_dir: str, min_hateful: int = REPEAT_OFFENCES) -> DataFrame:
     """Users with at least ``min_hateful`` hateful messages, with the share
-    of their messages that were hateful (null when none has an id)."""
-    stats = S.user_stats(MessageTables(spark, data_dir).labelled())
-    return (stats.where(F.col("hateful_count") >= min_hateful)
-            .withColumn("hateful_share", F.try_divide(F.col("hateful_count").cast("double"),
-                                                      F.col("total_count").cast("double"))))
+    of all their messages, also those without id, that were hateful."""
+    stats = MessageTables(spark, data_dir).labelled().groupBy("user").agg(
+        F.count_if(F.col("is_hateful") == 1).alias("hateful_count"), F.count("id").alias("total_count"),
+        (F.count_if(F.col("is_hateful") == 1) / F.count(F.lit(1))).alias("hateful_share"))
+    return stats.where(F.col("hateful_count") >= min_hateful)
 
 
 def user_first_offence(spark: SparkSession, data_dir: str) -> DataFrame:

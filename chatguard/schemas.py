@@ -43,7 +43,7 @@ def digits_to_int(c: Column) -> Column:
 
     ``'1'`` gives 1, while ``''``, ``'1.0'``, ``' yes'`` and null give null.
     """
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast(IntegerType()))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast(IntegerType()))
 
 
 def conform_messages(df: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Text cleaning, tokenising, stop words and feed decoding on built rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatguard.functions.text import clean_text, tokens
-from chatguard.functions.timefmt import format_snapshot_time
+from chatguard.functions.timefmt import format_snapshot_time, utc_hour
+from chatguard.operators.sketches import approx_top_users
 from chatguard.operators.stats import drop_stop_words, tokenize
+from chatguard.schemas import digits_to_int
+from chatguard.sources.corpus_csv import read_chunks
 from chatguard.sources.feed import decode_frames, inbound_only, quarantine_frames
 
 
@@ -62,3 +66,55 @@ def test_snapshot_time_is_utc_with_six_digits(spark):
     df = spark.createDataFrame([(1,)], "x int").select(
         format_snapshot_time(F.lit("2024-01-01 00:00:07").cast("timestamp")).alias("t"))
     assert df.first().t == "2024-01-01 00:00:07.000000"
+
+
+def test_stop_words_match_letter_by_letter(spark):
+    words = one_col(spark, ["İl", "ΟΔΟΣ", "Le", "kept"], "word string")
+    listed = one_col(spark, ["il", "οδοσ", None, "LE", "le"], "word string")
+    assert [r.word for r in drop_stop_words(words, listed).collect()] == ["kept"]
+    assert drop_stop_words(words, []).count() == 4
+
+
+def test_a_frame_holds_exactly_one_value(spark):
+    # Frames made up for the test.
+    values = ['{"id":"1"} junk', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}],[1', ' {"id":"1"}\n', None]
+    frames = spark.createDataFrame(list(enumerate(values)), "frame_id int, value string")
+    assert {r.frame_id: r.reason for r in quarantine_frames(frames).collect()} == dict.fromkeys([0, 1, 2, 3, 5], "not_json")
+    assert [r.id for r in decode_frames(frames).collect()] == ["1"]
+
+
+def test_a_frame_is_parsed_once(spark):
+    frames = one_col(spark, ["{}"], "value string").repartition(2)
+    plan = inbound_only(decode_frames(frames))._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
+
+
+def test_labels_are_digits_only(spark):
+    found = one_col(spark, ["1", "1\n", " 1", "١", "", None]).select(digits_to_int(F.col("t")).alias("n"))
+    assert [r.n for r in found.collect()] == [1, None, None, None, None, None]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # In the first zone this hour comes twice; the second is half an hour off.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT timestamp_micros(1793514600000001) AS t")
+    try:
+        for name in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = times.select(format_snapshot_time(F.col("t")).alias("text"), F.unix_seconds(utc_hour(F.col("t"))).alias("hour")).first()
+            assert (row.text, row.hour) == ("2026-11-01 06:30:00.000001", 1793512800)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_sketch_counts_every_user_once(spark):
+    rows = [("1", None)] * 5 + [("1", "a")] * 4 + [(None, "a")] * 9 + [("1", "b")]
+    found = approx_top_users(spark.createDataFrame(rows, "id string, user string"), 5)
+    assert [(r.user, r.total_count) for r in found.orderBy("rank").collect()] == [(None, 5), ("a", 4), ("b", 1)]
+
+
+def test_chunks_with_columns_in_another_order_are_refused(spark, scratch):
+    spark.createDataFrame([("a", "1")], "type string, id string").write.option("header", "true").csv(f"{scratch}/partition_0")
+    assert read_chunks(spark, scratch, ["type", "id"]).select("type", "id").first() == ("a", "1")
+    with pytest.raises(Exception, match="header"):
+        read_chunks(spark, scratch, ["id", "type"]).collect()
