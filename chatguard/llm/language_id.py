@@ -5,20 +5,21 @@ scored word by word: a known word adds its log frequency in each language; an
 unseen word is judged by its longest character n-grams that training has
 seen, five characters down to one.
 
-The model is a bounded table (``max_words`` per language), so it is collected
-and shipped to the tasks that score; documents are scored where they lie.
+The model is a bounded table (``max_words`` per language), so it is collected,
+turned into scores once and shipped to the tasks; documents are scored where
+they lie.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ MAX_WORDS = 40_000       # words kept per language, most frequent first
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 400_000   # scored words a task keeps at hand
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass
@@ -61,45 +62,66 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
 
 
 class WordScorer:
-    """Log likelihoods of words, one per language."""
+    """Log likelihoods of words, one column per language.
+
+    ``rows`` says where in ``scores`` a word is.  Words of the model are always
+    there; unseen ones are added when they turn up, and forgotten when there
+    are too many.
+    """
 
     def __init__(self, model: LanguageModel):
         self.languages = list(model.counts)
-        self.grams = [self._gram_table(model, n) for n in range(1, LONGEST_GRAM + 1)]
-        totals = np.array([sum(model.counts[name].values()) for name in self.languages], dtype=float)
-        known: dict[str, np.ndarray] = {}
-        for i, name in enumerate(self.languages):
-            for word, n in model.counts[name].items():
-                known.setdefault(word, np.zeros(len(self.languages)))[i] = n
-        size = max(1, len(known))
-        self.known = {word: np.log((n + 0.1) / (totals + 0.1 * size)) for word, n in known.items()}
-
-    def _gram_table(self, model: LanguageModel, n: int) -> dict[str, np.ndarray]:
-        table: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(self.languages)))
-        for i, name in enumerate(self.languages):
-            for word in model.counts[name]:
-                for gram in self._pieces(word, n):
-                    table[gram][i] += 1
-        totals = sum(table.values()) if table else np.zeros(len(self.languages))
-        return {gram: np.log((c + 0.1) / (totals + 0.1 * len(table))) for gram, c in table.items()}
+        words = sorted(set().union(*model.counts.values()))
+        self.known = {word: i for i, word in enumerate(words)}
+        self.rows = self.known.copy()
+        self.scores = self._log_shares(np.array(
+            [[counts.get(word, 0) for counts in model.counts.values()] for word in words], dtype=float))
+        # Row 0 is for words of which training has not even seen a letter.
+        self.grams: dict[str, int] = {}
+        tables = [np.zeros((1, len(self.languages)))]
+        for n in range(1, LONGEST_GRAM + 1):
+            counts = [Counter(gram for word in counts for gram in self._pieces(word, n)) for counts in model.counts.values()]
+            grams = sorted(set().union(*counts))
+            self.grams |= {gram: i for i, gram in enumerate(grams, len(self.grams) + 1)}
+            tables.append(self._log_shares(np.array([[c[gram] for c in counts] for gram in grams], dtype=float)))
+        self.gram_scores = np.concatenate(tables)
+
+    @staticmethod
+    def _log_shares(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts)))
 
     @staticmethod
     def _pieces(word: str, n: int) -> list[str]:
         framed = f"<{word}>" if n > 1 else word
         return [framed[i:i + n] for i in range(len(framed) - n + 1)]
 
-    def score(self, word: str) -> np.ndarray | None:
-        """Log likelihood per language; None for a word without letters."""
-        if word in self.known:
-            return self.known[word]
-        letters = "".join(c for c in word if c.isalpha())
-        if not letters:
-            return None
+    def _longest_seen(self, word: str) -> list[int]:
+        """Rows of the word's longest n-grams that training has seen."""
         for n in range(LONGEST_GRAM, 0, -1):
-            seen = [self.grams[n - 1][g] for g in self._pieces(letters, n) if g in self.grams[n - 1]]
-            if seen:
-                return np.mean(seen, axis=0)
-        return np.zeros(len(self.languages))
+            if seen := [self.grams[gram] for gram in self._pieces(word, n) if gram in self.grams]:
+                return seen
+        return [0]
+
+    def _add(self, words: list[str]) -> None:
+        """Score unseen words by the mean of their n-grams."""
+        grams = [self._longest_seen(word) for word in words]
+        sizes = np.array([len(g) for g in grams])
+        sums = np.add.reduceat(self.gram_scores[list(chain.from_iterable(grams))], np.cumsum(sizes) - sizes)
+        first = len(self.rows)
+        if first + len(words) > len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((first + len(words), len(self.languages)))])
+        self.scores[first:first + len(words)] = sums / sizes[:, None]
+        self.rows.update(zip(words, range(first, first + len(words))))
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log likelihood of all ``words`` together, per language."""
+        rows = list(map(self.rows.get, words))
+        if None in rows:
+            if len(self.rows) > len(self.known) + REMEMBERED_WORDS:
+                self.rows = self.known.copy()
+            self._add(list({word for word in words if word not in self.rows}))
+            rows = list(map(self.rows.__getitem__, words))
+        return self.scores[rows].sum(axis=0)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -114,27 +136,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
 
     limit_batches(documents.sparkSession)
+    scorer = WordScorer(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = WordScorer(model)
-        names = scorer.languages
-        remembered: dict[str, np.ndarray | None] = {}
         for texts in batches:
             found = []
             for value in texts:
-                total, letters = np.zeros(len(names)), False
-                for word, n in Counter(WORD.findall(value.lower()) if value else []).items():
-                    if word not in remembered:
-                        if len(remembered) >= REMEMBERED_WORDS:
-                            remembered.clear()
-                        remembered[word] = scorer.score(word)
-                    part = remembered[word]
-                    if part is not None:
-                        total += n * part
-                        letters = True
+                words = WORD.findall(value.lower()) if value else []
+                if not words:
+                    found.append((UNDETERMINED, 0.0))
+                    continue
+                total = scorer.score(words)
                 best = int(np.argmax(total))
-                share = 1 / sum(math.exp(max(-700.0, x - total[best])) for x in total)
-                found.append((names[best], share) if letters else (UNDETERMINED, 0.0))
+                found.append((scorer.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     scored = F.pandas_udf(predict, "lang string, score double")
