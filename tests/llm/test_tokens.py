@@ -1,6 +1,7 @@
 """Byte-level BPE, word tokens, packing and fingerprints."""
 
 import bisect
+import functools
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from chatguard.llm import byte_bpe, fingerprints, packing
 from chatguard.llm.common import stored, tokenizer_file
-from chatguard.llm.word_tokens import WORD_TOKENIZER, token_pieces
+from chatguard.llm.word_tokens import WORD_TOKENIZER, WordEncoder, token_pieces
 
 TEXTS = ["", None, " ", "It's  fine.\n\n  Été 2024, naïve 漢字 🎉\u200b\x00", "<|endoftext|> <|startoftext|>", "a\u2028b\x1fc\x85d\xa0e",
          "İstanbul ẞ ﬁn", "x" * 5_000, "word " * 20_000, "it's", "it's", "\r\n\t mixed \x0b\x0c"]
@@ -43,6 +44,20 @@ def test_word_tokens_equal_encoding_whole_texts(spark):
     assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(want)
 
 
+@functools.cache
+def word_encoder():
+    with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as definition:
+        return WordEncoder(definition.read())
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("theandions' \n"), st.characters(max_codepoint=0x2ff), st.characters(exclude_categories=["Cs"]))))
+def test_any_text_gets_the_ids_of_the_tokenizer(text):
+    encoder = word_encoder()
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def best_fit(lengths, capacity):
     """Sequences that placing one by one takes, longest first, each in the smallest gap."""
     gaps, sequences = [], 0
