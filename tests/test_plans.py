@@ -47,6 +47,12 @@ def test_numbering_does_not_use_a_single_partition_window(spark, data_root):
     assert funnels(plan) == []
 
 
+@pytest.mark.parametrize("report", [C.assigned_chunks, C.split_head_report])
+def test_places_of_rows_are_found_without_their_texts(spark, data_root, report):
+    analysed = report(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" in analysed and "text" not in analysed
+
+
 def test_scoring_is_the_only_python(spark, data_root):
     df = R.classify_messages(spark, os.path.join(data_root, "sf0.001"))
     df.collect()
