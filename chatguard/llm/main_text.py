@@ -5,7 +5,9 @@ Each line gets the text length of the window of lines that begins there.  Where
 the length surges the main text begins, where it dives to nothing it ends,
 and what lies between is kept.  Elements that never hold main text (menus,
 forms, adverts and the like) leave a run of empty lines behind, and text inside
-links does not count, so the length dives there.
+links does not count, so the length dives there.  Where the page marks an
+article and its text surges, dives do not end it: all its lines are kept that
+have text outside links.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ SURGE = 86     # characters in a window that mark the start of main text
 # Elements whose content is no main text.
 SKIPPED = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript",
            "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+# Those of them that show nothing, so the text around them runs on.
+UNSEEN = {"noscript", "script", "style", "svg", "template"}
 # Elements without content, which have no end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that run on within a line.
@@ -49,15 +53,17 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
 
 
 class _Lines:
-    """Collects ``(text, characters outside links)`` per line of a page."""
+    """Collects ``(text, characters outside links, article)`` per line of a
+    page.  Articles are numbered from 1; 0 is text outside them."""
 
     def __init__(self, html: str):
-        self.lines: list[tuple[str, int]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.plain = 0
         self.links = 0
         self.skipped, self.depth = "", 0    # element being skipped, and how many of its name are open
-        self.article = 0
+        self.articles = [0]    # those open, the innermost last
+        self.seen = 0
         at = 0
         while found := MARKUP.search(html, at):
             self.text(html[at:found.start()])
@@ -78,7 +84,7 @@ class _Lines:
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, min(self.plain, len(text))))
+            self.lines.append((text, min(self.plain, len(text)), self.articles[-1]))
         self.parts, self.plain = [], 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -87,22 +93,27 @@ class _Lines:
         if self.skipped:
             self.depth += tag == self.skipped
             return
+        if tag in UNSEEN:
+            self.skipped, self.depth = tag, 1
+            return
         if tag in VOID and tag not in ("br", "hr"):
             return
         named = " ".join(a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(attributes)
                          if a[1].lower() in ("class", "id", "role"))
         # An article's own header holds its headline.
-        unwanted = tag in SKIPPED and not (tag == "header" and self.article)
+        unwanted = tag in SKIPPED and not (tag == "header" and self.articles[-1])
         if unwanted or (tag not in ("html", "body", "article", "main") and named and BOILERPLATE.search(named)):
             self.end_line()
-            self.lines += [("", 0)] * WINDOW
+            self.lines += [("", 0, 0)] * WINDOW
             if tag not in VOID:
                 self.skipped, self.depth = tag, 1
             return
-        self.article += tag == "article"
         self.links += tag == "a"
         if tag not in INLINE:
             self.end_line()
+        if tag == "article":
+            self.seen += 1
+            self.articles.append(self.seen)
 
     def end_tag(self, tag: str) -> None:
         if self.skipped:
@@ -110,10 +121,11 @@ class _Lines:
             if not self.depth:
                 self.skipped = ""
             return
-        self.article = max(0, self.article - (tag == "article"))
         self.links = max(0, self.links - (tag == "a"))
         if tag not in INLINE:
             self.end_line()
+        if tag == "article" and len(self.articles) > 1:
+            self.articles.pop()
 
     def text(self, data: str) -> None:
         if data and not self.skipped:
@@ -133,24 +145,29 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines = _Lines(html).lines
-    lengths = [n for _, n in lines] + [0] * WINDOW
+    lengths = [n for _, n, _ in lines] + [0] * WINDOW
     windows = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
     surge = min(SURGE, max(windows, default=0))
     if not surge:
         return ""
-    kept, i = [], 0
+    kept, surged, end, i = set(), set(), 0, 0
     while i < len(lines):
         if windows[i] < surge or not lengths[i]:
             i += 1
             continue
         # Lines just before a surge belong to it unless a gap parts them.
         start = i
-        while start and lengths[start - 1] and (not kept or start > kept[-1][1]):
+        while start > end and lengths[start - 1]:
             start -= 1
         while i < len(lines) and windows[i]:
+            if windows[i] >= surge and lengths[i]:
+                surged.add(lines[i][2])
             i += 1
-        kept.append((start, i))
-    return "\n".join(text for start, end in kept for text, _ in lines[start:end] if text)
+        end = i
+        kept.update(range(start, end))
+    surged.discard(0)
+    return "\n".join(text for i, (text, plain, article) in enumerate(lines)
+                     if text and (i in kept or plain and article in surged))
 
 
 def extract_main_text(html: Column) -> Column:

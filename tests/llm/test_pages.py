@@ -55,6 +55,24 @@ def test_main_text_keeps_the_article_only():
     assert main_text(page) == f"Fish & chips\n{LONG}bold end\nShort"
 
 
+@pytest.mark.parametrize("part", [
+    "<script>x</script>", "<svg><path/></svg>", "<noscript><img></noscript>", "<iframe></iframe>", "<button>Go</button>",
+    "<aside>More</aside>", "<div class=ad>Buy</div>", "<div class=share>Tell</div>", "<ul><li><a>1</a><li><a>2</a><li><a>3</a></ul>"])
+def test_an_article_runs_on_behind_what_it_skips(part):
+    page = f"<p>Before</p><nav>Home</nav><article><h1>Title</h1>{part}<p>{LONG}</p>{part}<p>The end.</p></article><nav>Home</nav><p>After</p>"
+    assert main_text(page) == f"Title\n{LONG.strip()}\nThe end."
+
+
+def test_unseen_elements_part_no_text():
+    assert main_text(f"<h1>Title</h1><script>x</script><p>{LONG}on<style>p</style>ward</p>") == f"Title\n{LONG}onward"
+
+
+def test_short_articles_beside_a_long_one_are_left_out():
+    short = "<article><p>Nice.</p></article>"
+    page = f"<article><p>{LONG}</p><hr><nav>1</nav>{short}<nav>2</nav><p>The end.</p></article><nav>3</nav>{short}"
+    assert main_text(page) == f"{LONG.strip()}\nThe end."
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p></p>", ""), ("plain", "plain"), ("a < b", "a < b"), ("<p>&lt;p&gt; &eacute;", "<p> é"),
     ("<![odd[ x ]]><p>text", "text"), ("<p title='a > b'>text", "text"), ("text<!-- never closed <p>more", "text"),
