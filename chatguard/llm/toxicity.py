@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are made from labelled documents: one of text
 typical of toxic documents, one of ordinary text.  A document is read in
-windows of one word.  A window that the toxic dictionary compresses to fewer
+windows of one to three words.  A window that the toxic dictionary compresses to fewer
 bytes than the ordinary one speaks for toxicity; the number of bytes saved
 beyond a threshold, added over the document, is its evidence.  Threshold and
 probabilities are calibrated on the labelled documents.
@@ -10,7 +10,8 @@ probabilities are calibrated on the labelled documents.
 Text counts as typical of toxic documents when its words follow many different
 words there and hardly any elsewhere.  Counting the different preceding words
 rather than the documents keeps a passage that was copied a thousand times
-from looking typical.  zstandard does not shrink inputs of a few bytes, so each
+from looking typical.  The same holds for phrases, whose words may all be
+ordinary ones.  zstandard does not shrink inputs of a few bytes, so each
 window stands between marks that both dictionaries contain.
 """
 
@@ -32,6 +33,7 @@ from chatguard.llm.common import limit_batches, sampled
 
 MAX_DOCUMENTS = 8_000     # labelled documents per class that training reads, at most about
 MAX_TOXIC_WORDS = 1_500
+MAX_TOXIC_PHRASES = 1_500
 MAX_ORDINARY_WORDS = 2_000
 RARER_ELSEWHERE = 8       # how much rarer a toxic word must be in ordinary text
 DECISION = 0.3            # scores from here on count as toxic
@@ -56,13 +58,22 @@ class ToxicityModel:
         return self.probabilities[min(int(evidence).bit_length(), len(self.probabilities) - 1)]
 
 
-def _window(word: str) -> bytes:
-    return OPENING + word.encode("utf-8", "replace") + CLOSING
+def _window(words: str) -> bytes:
+    return OPENING + words.encode("utf-8", "replace") + CLOSING
 
 
-def _dictionary(words: list[str]) -> bytes:
-    # The most telling words go last, where zstandard reaches them most cheaply.
-    return b"".join(_window(w) for w in reversed(words))
+def _dictionary(passages: list[str]) -> bytes:
+    # The most telling passages go last, where zstandard reaches them most cheaply.
+    return b"".join(_window(p) for p in reversed(passages))
+
+
+def _neighbours(dictionary: bytes) -> set[tuple[str, str]]:
+    """Words that stand side by side in a passage of a dictionary."""
+    found = set()
+    for window in dictionary.split(CLOSING):
+        words = window.removeprefix(OPENING).decode("utf-8").split(" ")
+        found.update(zip(words, words[1:]))
+    return found
 
 
 class WindowComparison:
@@ -76,16 +87,32 @@ class WindowComparison:
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) if len(content) >= 8 else None
             for content in (model.toxic, model.ordinary))
+        self.neighbours = _neighbours(model.toxic)
         self.remembered: dict[str, int] = {}
 
-    def saved(self, word: str) -> int:
-        found = self.remembered.get(word)
+    def windows(self, text: str) -> Counter[str]:
+        """Every word, and two and three words in a row where the toxic
+        dictionary has each two of them side by side.  For others it has no more
+        than for their single words."""
+        words = WORD.findall(text.lower())
+        found = Counter(words)
+        if self.neighbours:
+            known = [pair in self.neighbours for pair in zip(words, words[1:])] + [False]
+            for i, here in enumerate(known):
+                if here:
+                    found[" ".join(words[i:i + 2])] += 1
+                    if known[i + 1]:
+                        found[" ".join(words[i:i + 3])] += 1
+        return found
+
+    def saved(self, words: str) -> int:
+        found = self.remembered.get(words)
         if found is None:
             if len(self.remembered) >= REMEMBERED_WORDS:
                 self.remembered.clear()
-            window = _window(word)
+            window = _window(words)
             found = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-            self.remembered[word] = found
+            self.remembered[words] = found
         return found
 
     def evidence(self, text: str | None, thresholds) -> list[int]:
@@ -93,8 +120,8 @@ class WindowComparison:
         if not text or not self.toxic or not self.ordinary:
             return [0 for _ in thresholds]
         gains = Counter()
-        for word, n in Counter(WORD.findall(text.lower())).items():
-            gain = self.saved(word)
+        for words, n in self.windows(text).items():
+            gain = self.saved(words)
             if gain > 0:
                 gains[gain] += n
         return [sum(n * (g - t + 1) for g, n in gains.items() if g >= t) for t in thresholds]
@@ -120,6 +147,35 @@ def _contexts(documents: DataFrame, text: str) -> DataFrame:
                                         F.count_if(F.col("toxic") == 0).alias("b"))
 
 
+def _telling(rows: list, total_a: int, total_b: int, tried: int) -> list[str]:
+    """Passages that stand out further than the luckiest of all that were
+    ``tried`` would by chance, the most telling first."""
+    found = sorted(((_likelihood_ratio(r["a"], r["b"], total_a, total_b), r["word"]) for r in rows), reverse=True)
+    return [word for g, word in found if g > 2 * math.log(max(2, tried))]
+
+
+def _toxic_phrases(documents: DataFrame, text: str, words: list[str], total_a: int, total_b: int) -> list[str]:
+    """Phrases of two and three words typical of toxic documents, without those
+    that hold one of ``words``, which speak for themselves."""
+    w = F.col("w")
+    places = documents.select("toxic", F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")).alias("w")).select(
+        "toxic", F.explode(F.arrays_zip(
+            F.concat(F.array(F.lit("")), w).alias("before"), w.alias("one"), F.slice(w, 2, F.greatest(F.size(w), F.lit(0))).alias("two"),
+            F.slice(w, 3, F.greatest(F.size(w), F.lit(0))).alias("three"))).alias("p")).where("p.two IS NOT NULL")
+    pair = F.concat_ws(" ", "p.one", "p.two")
+    phrases = places.select("toxic", F.xxhash64("p.before").alias("before"), F.explode(F.array(
+        pair, F.when(F.col("p.three").isNotNull(), F.concat_ws(" ", pair, "p.three")))).alias("word")).where("word IS NOT NULL")
+    often = (phrases.where("toxic = 1").groupBy("word").agg(F.count_distinct("before").alias("a")).where("a >= 3"))
+    if words:
+        often = often.where(~F.arrays_overlap(F.split("word", " "), F.array(*map(F.lit, words))))
+    counted = (phrases.join(F.broadcast(often.select("word")), "word", "left_semi").distinct().groupBy("word")
+               .agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")))
+    rare = F.col("a") / total_a > RARER_ELSEWHERE * (F.col("b") + 0.5) / total_b
+    suspects = counted.where(rare).orderBy(F.col("a").desc(), "word").limit(4 * MAX_TOXIC_PHRASES).collect()
+    # There are no more different phrases of either length than places where one begins.
+    return _telling(suspects, total_a, total_b, 2 * (total_a + total_b))[:MAX_TOXIC_PHRASES]
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                  label: str = "toxic", max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """Make the dictionaries and calibrate them on labelled documents.
@@ -149,15 +205,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", ke
     rare = F.col("a") / totals["a"] > RARER_ELSEWHERE * (F.col("b") + 0.5) / totals["b"]
     suspects = (contexts.where((F.col("a") >= 3) & rare)
                 .orderBy(F.col("a").desc(), "word").limit(4 * MAX_TOXIC_WORDS).collect())
-    # A word must stand out further than the luckiest of all words would by chance.
-    least = 2 * math.log(max(2, contexts.count()))
-    telling = sorted(((_likelihood_ratio(r["a"], r["b"], totals["a"], totals["b"]), r["word"]) for r in suspects),
-                     reverse=True)
-    toxic = [word for g, word in telling if g > least][:MAX_TOXIC_WORDS]
+    toxic = _telling(suspects, totals["a"], totals["b"], contexts.count())[:MAX_TOXIC_WORDS]
+    phrases = _toxic_phrases(examples, text, toxic, totals["a"], totals["b"])
     common = contexts.orderBy(F.col("b").desc(), "word").limit(MAX_ORDINARY_WORDS + len(toxic)).collect()
     listed = set(toxic)
     ordinary = [r["word"] for r in common if r["word"] not in listed][:MAX_ORDINARY_WORDS]
-    return _calibrated(ToxicityModel(_dictionary(toxic), _dictionary(ordinary)), examples, text, shares)
+    return _calibrated(ToxicityModel(_dictionary(toxic + phrases), _dictionary(ordinary)), examples, text, shares)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, text: str, shares: dict[int, float]) -> ToxicityModel:

@@ -61,6 +61,27 @@ def test_toxicity_of_held_out_texts(spark, corpus):
         assert toxicity.score_toxicity(odd(spark), nothing).where("toxicity > 0").count() == 0
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("aeioubdg"), random.integers(3, 8))) for _ in range(300)]
+    # Made up: the insults are these words in this order; each word alone is as common in all documents.
+    insults = [" ".join(words[:3]), " ".join(words[3:5])]
+    rows = []
+    for i in range(900):
+        text = random.choice(words, 60).tolist()
+        if i % 6 < 2:
+            text[random.integers(60)] = insults[i % 2]
+        else:
+            for word in insults[i % 2].split():
+                text[random.integers(60)] = word
+        rows.append((i, " ".join(text), int(i % 6 < 2)))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text"), documents.where("doc_id % 5 <> 0").select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(documents.where("doc_id % 5 = 0"), model).collect()
+    assert np.mean([r.toxicity >= toxicity.DECISION for r in found if r.toxic]) > 0.9
+    assert np.mean([r.toxicity >= toxicity.DECISION for r in found if not r.toxic]) < 0.1
+
+
 def test_pipeline_stages(spark, corpus, scratch):
     documents, labels = corpus
     added = spark.createDataFrame([(2_000, None), (2_001, "12 !"), (None, None)], "doc_id bigint, text string")
