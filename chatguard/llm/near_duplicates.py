@@ -33,10 +33,10 @@ BINS = BANDS * BAND_BINS
 BLOCK_MEMBERS = 2_000           # members of a group compared in one task, on either side
 BROADCAST_ROWS = 2_000_000      # document ids (8 bytes each) that are sent to all tasks at most
 
-# Odd multipliers that mix the words of a shingle, and the borrowing order of
-# empty bins, from fixed seeds.
+# Odd multipliers that mix the words of a shingle, and the order in which each
+# empty bin asks all others, as the place of every bin in it, from fixed seeds.
 _MIX = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_DONORS = np.random.Generator(np.random.PCG64(11)).integers(0, BINS, (64, BINS))
+_DONOR_PLACES = np.random.Generator(np.random.PCG64(11)).permuted(np.tile(np.arange(BINS, dtype=np.uint8), (BINS, 1)), axis=1)
 _BIN_STARTS = (np.arange(BINS, dtype=object) * ((1 << 64) // BINS)).astype(np.uint64)
 
 
@@ -68,13 +68,9 @@ def signature(shingles: np.ndarray) -> bytes:
     first = np.append(shingles, np.uint64(0))[at]
     filled = np.append(at[1:], len(shingles)) > at
     source = np.arange(BINS)
-    for donors in _DONORS:
-        empty = ~filled[source]
-        if not empty.any():
-            break
-        source[empty] = donors[empty]
-    else:
-        source[~filled[source]] = np.flatnonzero(filled)[0]
+    empty, donors = np.flatnonzero(~filled), np.flatnonzero(filled)
+    if len(empty):
+        source[empty] = donors[_DONOR_PLACES[empty[:, None], donors].argmin(axis=1)]
     return _scrambled(first[source]).astype(np.uint8).tobytes()
 
 

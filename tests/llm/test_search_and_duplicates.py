@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 from chatguard.llm import vector_search
-from chatguard.llm.near_duplicates import find_near_duplicates
+from chatguard.llm.near_duplicates import BAND_BINS, find_near_duplicates, signature
 
 
 def nearest(spark, rows, k=20, every=20):
@@ -76,6 +76,11 @@ def test_near_duplicates_match_all_pairs(spark):
     chain = [f"c{i}" for i in range(200)]
     rows += [" ".join(chain[start:start + 100]) for start in range(0, 60, 6)]
     rows += [None, "", " \t\n", "one", "One", "one two", "É a b", "é a b", "x " * 30_000]
+    # Short texts, each also with one more word.
+    for size in range(8, 13):
+        for _ in range(40):
+            words = [f"w{i}" for i in random.integers(0, 5_000, size)]
+            rows += [" ".join(words), " ".join([*words, "more"])]
     order = random.permutation(len(rows)).tolist()
     documents = list(zip(order, rows))
     found = find_near_duplicates(spark.createDataFrame(documents, "doc_id bigint, text string")
@@ -84,6 +89,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_sets_of_few_shingles_rarely_miss_each_other():
+    random = np.random.default_rng(6)
+    for size, most in ((5, 0.015), (6, 0.005), (7, 0.002)):
+        missed = 0
+        for _ in range(4_000):
+            shingles = random.integers(0, 1 << 64, size, dtype=np.uint64)
+            one, other = (np.frombuffer(signature(np.sort(s)), np.uint8).reshape(-1, BAND_BINS) for s in (shingles, shingles[1:]))
+            missed += not (one == other).all(axis=1).any()
+        assert missed <= most * 4_000
+
+
 def test_members_of_a_group_too_large_for_one_block_are_all_linked(spark, monkeypatch):
     monkeypatch.setattr("chatguard.llm.near_duplicates.BLOCK_MEMBERS", 7)
     random = np.random.default_rng(4)
