@@ -10,6 +10,7 @@ Explicit rules come before reputation.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,32 @@ LEAST_GOOD = 0.5       # share of good pages a host must plausibly reach
 DEVIATIONS = 1.64      # width of the posterior bound: 95 % one-sided
 WEAKEST, STRONGEST = 1.0, 1000.0   # bounds of a prior's weight, in pages
 
+# Suffixes of two labels under which anyone registers domains, by their last label.
+SECOND_LABELS = {
+    "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or", "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov net org", "br": "adv art blog com eco edu eng gov ind inf jus leg med mil net org tv",
+    "cn": "ac com edu gov mil net org", "co": "com edu gov mil net nom org", "cr": "ac co ed fi go or sa",
+    "cy": "ac com gov ltd net org", "do": "com edu gob gov net org", "ec": "com edu fin gob gov info med net org",
+    "eg": "com edu gov net org", "gh": "com edu gov org", "gr": "com edu gov net org", "gt": "com edu gob net org",
+    "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org", "in": "ac co edu firm gen gov ind mil net nic org res",
+    "ir": "ac co gov id net org sch", "it": "edu gov", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go info me mobi ne or sc", "kr": "ac co go hs kg mil ms ne or pe re sc", "kw": "com edu gov net org",
+    "lb": "com edu gov net org", "lk": "ac com edu gov net org sch", "ma": "ac co gov net org press",
+    "mt": "com edu net org", "mx": "com edu gob net org", "my": "com edu gov mil name net org",
+    "ng": "com edu gov mil name net org sch", "np": "com edu gov net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org school", "pa": "ac com edu gob net org",
+    "pe": "com edu gob mil net nom org", "ph": "com edu gov mil net ngo org", "pk": "com edu gov net org",
+    "pl": "biz com edu gov info net org waw", "pt": "com edu gov net org", "py": "com coop edu gov mil net org",
+    "ro": "com info org", "rs": "ac co edu gov in org", "ru": "ac com edu gov msk net org pp spb",
+    "sa": "com edu gov med net org sch", "sg": "com edu gov net org per", "sv": "com edu gob org",
+    "th": "ac co go in mi net or", "tr": "av bel bbs biz com dr edu gen gov info k12 mil name net org pol tel tv web",
+    "tw": "club com ebiz edu game gov idv mil net org", "tz": "ac co go ne or sc", "ua": "com edu gov in kiev kyiv lviv net org",
+    "ug": "ac co com go ne or org sc", "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub mil net org",
+    "uz": "co com net org", "ve": "co com edu gob gov info net org web", "vn": "ac com edu gov info name net org",
+    "za": "ac co gov law mil net nom org school web", "zm": "ac co com edu gov net org", "zw": "ac co gov mil org"}
+SUFFIXES = frozenset(f"{second}.{last}" for last, seconds in SECOND_LABELS.items() for second in seconds.split())
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,14 +69,24 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def _last_labels(host: Column, suffixes: Collection[str], more: int) -> Column:
+    """The longest of ``suffixes`` that fits, else the last label, and ``more``
+    labels before it."""
+    found = F.substring_index(host, ".", -1 - more)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = F.substring_index(host, ".", -labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        found = F.when(fits, F.substring_index(host, ".", -labels - more)).otherwise(found)
+    return found
+
+
+def registered_domain(host: Column, suffixes: Collection[str] = SUFFIXES) -> Column:
+    """The suffix of a host and the label before it."""
+    return _last_labels(host, suffixes, 1)
 
 
-def suffix(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+def suffix(host: Column, suffixes: Collection[str] = SUFFIXES) -> Column:
+    """The longest of ``suffixes`` that a host ends in, else its last label."""
+    return _last_labels(host, suffixes, 0)
 
 
 def _prior_weight(groups: DataFrame, mean: str) -> float:
@@ -65,16 +102,17 @@ def _prior_weight(groups: DataFrame, mean: str) -> float:
     return min(STRONGEST, max(WEAKEST, 1 / correlation - 1))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Posterior of every host in ``outcomes`` (``host`` and ``good``, true,
     false or null for unlabelled pages).
 
     Returns ``host``, ``n`` and ``good`` (labelled and good pages),
     ``expected`` (posterior mean share of good pages) and ``upper`` (its upper
     bound).  Without any label every host is expected to be good half the time.
+    ``suffixes`` are those of several labels, such as co.uk.
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good")).select(
-        "*", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix")).checkpoint()
+        "*", registered_domain(F.col("host"), suffixes).alias("domain"), suffix(F.col("host"), suffixes).alias("suffix")).checkpoint()
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = (total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5
     prior = None

@@ -3,7 +3,7 @@
 import time
 
 import pytest
-from chatguard.llm.host_reputation import Rule, host_reputation, judge_urls
+from chatguard.llm.host_reputation import Rule, host_reputation, judge_urls, registered_domain, suffix
 from chatguard.llm.main_text import extract_main_text, main_text
 
 RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("com", "/de/", "block")]
@@ -42,6 +42,18 @@ def test_few_pages_borrow_from_the_domain(spark):
     assert all(0 <= r.expected <= r.upper <= 1 for r in found.values())
 
 
+def test_domains_under_suffixes_of_several_labels(spark):
+    hosts = spark.createDataFrame([("a.b.co.uk",), ("b.co.uk",), ("co.uk",), ("a.b.com",), ("b.uk",), ("a.b.x.co.uk",), ("",)], "host string")
+    found = hosts.select("host", registered_domain(hosts.host), suffix(hosts.host), registered_domain(hosts.host, ["co.uk", "x.co.uk"]))
+    assert sorted(map(tuple, found.collect())) == [
+        ("", "", "", ""), ("a.b.co.uk", "b.co.uk", "co.uk", "b.co.uk"), ("a.b.com", "b.com", "com", "b.com"),
+        ("a.b.x.co.uk", "x.co.uk", "co.uk", "b.x.co.uk"), ("b.co.uk", "b.co.uk", "co.uk", "b.co.uk"),
+        ("b.uk", "b.uk", "uk", "b.uk"), ("co.uk", "co.uk", "co.uk", "co.uk")]
+    outcomes = [(f"h{i}.spam.co.uk", False) for i in range(40)] + [(f"h{i}.good{i % 9}.co.uk", True) for i in range(400)]
+    verdicts = judged(spark, ["http://h1.spam.co.uk/", "http://h1.good1.co.uk/"], outcomes)
+    assert {url: v[3] for url, v in verdicts.items()} == {"http://h1.spam.co.uk/": "block", "http://h1.good1.co.uk/": "allow"}
+
+
 def test_reputation_without_labels_or_pages(spark):
     assert judged(spark, ["http://a.net/"], [("a.net", None)])["http://a.net/"][3] == "allow"
     assert judged(spark, ["http://a.net/"], [])["http://a.net/"][3] == "allow"
