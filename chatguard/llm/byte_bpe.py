@@ -16,6 +16,7 @@ Decoding looks every id up in the table of token bytes.
 from __future__ import annotations
 
 import base64
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count, islice
@@ -36,7 +37,9 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern these ranks belong to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARACTERS = 12_000_000   # text of one block, unless a single document is longer
-SHARDS_PER_BLOCK = 16           # lists that the words of a block are dealt into
+LEAST_SHARDS = 16               # lists that the words of a block are dealt into, at least
+WORDS_PER_SHARD = 500_000       # distinct words of all blocks that one list number should get
+REMEMBERED_WORDS = 2_000_000    # encoded words that a task keeps; beyond them it starts afresh
 PACKET_CODES = 250_000        # words in one row of documents, unless a single document has more
 BETWEEN_WORDS = b"\xff"         # never part of UTF-8
 
@@ -105,6 +108,12 @@ class _Block:
                              "codes": None} | columns, index=range(len(next(iter(columns.values())))))
 
 
+def shards_for(characters: int) -> int:
+    """Lists per block for a corpus of so many characters.  The number of
+    distinct words grows about with the 0.7th power of the text."""
+    return max(LEAST_SHARDS, math.ceil(characters ** 0.7 / WORDS_PER_SHARD))
+
+
 def _split_into_blocks(batches: Iterator[pd.DataFrame], block_characters: int, shards: int) -> Iterator[pd.DataFrame]:
     split = regex.compile(SPLIT_PATTERN).findall
     first = TaskContext.get().partitionId() << 32
@@ -121,15 +130,17 @@ def _split_into_blocks(batches: Iterator[pd.DataFrame], block_characters: int, s
 
 
 def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder: str | None = None,
-           block_characters: int = BLOCK_CHARACTERS, shards: int = SHARDS_PER_BLOCK) -> DataFrame:
+           block_characters: int = BLOCK_CHARACTERS, shards: int | None = None) -> DataFrame:
     """Token ids of every text: ``key``, ``n_tokens`` and ``ids`` (packed as
     little-endian unsigned 32-bit integers).
 
     Null texts count as empty and have no ids.  Text that looks like a special
     token is ordinary text.  One row comes back per input row, also for
-    repeated or null keys.
+    repeated or null keys.  ``shards``, by default :func:`shards_for` the
+    corpus, is how many tasks encode words.
     """
     limit_batches(documents.sparkSession)
+    shards = shards or shards_for(documents.agg(F.sum(F.length(text).cast("bigint"))).first()[0] or 0)
     ranks = read_ranks(tokenizer_file(BYTE_RANKS, folder))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,6 +156,8 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
                 found = []
                 for word in words.split(BETWEEN_WORDS) if words else []:
                     if word not in encoded:
+                        if len(encoded) >= REMEMBERED_WORDS:
+                            encoded.clear()
                         encoded[word] = bpe._encode_single_piece(word)
                     found.append(encoded[word])
                 ids.append(_packed(np.array(list(chain.from_iterable(found)), np.uint32)))
@@ -168,7 +181,7 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
     key_type = rows.schema["row"].dataType.simpleString()
     blocks = stored(rows.mapInPandas(
         split, f"block bigint, shard int, words binary, rows array<{key_type}>, sizes binary, codes binary"), "bpe-blocks")
-    lists = (blocks.where("shard IS NOT NULL").select("block", "shard", "words").repartition("shard")
+    lists = (blocks.where("shard IS NOT NULL").select("block", "shard", "words").repartition(shards, "shard")
              .mapInPandas(encode_words, "block bigint, shard int, ids binary, sizes binary"))
     texts = blocks.where("shard IS NULL").select("block", "rows", "sizes", "codes")
     return (texts.groupBy("block").cogroup(lists.groupBy("block"))

@@ -33,6 +33,15 @@ def test_byte_bpe_equals_encoding_whole_texts(spark):
     assert byte_bpe.encode(documents(spark).where("false")).collect() == []
 
 
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    assert byte_bpe.shards_for(0) == byte_bpe.LEAST_SHARDS < byte_bpe.shards_for(10**11) < byte_bpe.shards_for(10**13)
+    few = sorted(map(str, byte_bpe.encode(documents(spark)).collect()))
+    monkeypatch.setattr(byte_bpe, "WORDS_PER_SHARD", 100)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 2)
+    assert byte_bpe.shards_for(sum(len(t or "") for t in TEXTS)) > byte_bpe.LEAST_SHARDS
+    assert sorted(map(str, byte_bpe.encode(documents(spark)).collect())) == few
+
+
 def test_word_tokens_equal_encoding_whole_texts(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     want = []
