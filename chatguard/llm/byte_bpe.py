@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -36,23 +37,30 @@ from chatguard.llm.common import limit_batches, stored, tokenizer_file
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern these ranks belong to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 12_000_000   # text of one block, unless a single document is longer
+BLOCK_CHARACTERS = 8_000_000    # text of one block, unless a single document is longer
 LEAST_SHARDS = 16               # lists that the words of a block are dealt into, at least
 WORDS_PER_SHARD = 500_000       # distinct words of all blocks that one list number should get
-REMEMBERED_WORDS = 2_000_000    # encoded words that a task keeps; beyond them it starts afresh
+REMEMBERED_WORDS = 250_000      # encoded words that a task keeps; beyond them it starts afresh
 PACKET_CODES = 250_000        # words in one row of documents, unless a single document has more
 BETWEEN_WORDS = b"\xff"         # never part of UTF-8
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers compressed by byte: first all low bytes."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+    """Compressed unsigned 32-bit numbers: their count, one byte each, and
+    behind those the numbers from 255 on, by byte: first all low bytes."""
+    large = numbers[numbers >= 255].astype("<u4")
+    planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=3).compress(
+        len(numbers).to_bytes(8, "little") + np.minimum(numbers, 255).astype(np.uint8).tobytes() + planes.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    data = zstandard.ZstdDecompressor().decompress(data)
+    size = int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(data, np.uint8, size, 8).astype("<u4")
+    planes = np.frombuffer(data, np.uint8, offset=8 + size).reshape(4, -1)
+    numbers[numbers == 255] = np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return numbers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -149,7 +157,7 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         unpack = zstandard.ZstdDecompressor().decompress
-        encoded: dict[bytes, list[int]] = {}
+        encoded: dict[bytes, bytes] = {}
         for batch in batches:
             ids, sizes = [], []
             for words in map(unpack, batch["words"]):
@@ -158,10 +166,10 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
                     if word not in encoded:
                         if len(encoded) >= REMEMBERED_WORDS:
                             encoded.clear()
-                        encoded[word] = bpe._encode_single_piece(word)
+                        encoded[word] = array("I", bpe._encode_single_piece(word)).tobytes()
                     found.append(encoded[word])
-                ids.append(_packed(np.array(list(chain.from_iterable(found)), np.uint32)))
-                sizes.append(_packed(np.array([len(f) for f in found], np.uint32)))
+                ids.append(_packed(np.frombuffer(b"".join(found), np.uint32)))
+                sizes.append(_packed(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
             yield pd.DataFrame({"block": batch["block"], "shard": batch["shard"], "ids": ids, "sizes": sizes})
 
     def reassemble(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
@@ -181,7 +189,7 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
     key_type = rows.schema["row"].dataType.simpleString()
     blocks = stored(rows.mapInPandas(
         split, f"block bigint, shard int, words binary, rows array<{key_type}>, sizes binary, codes binary"), "bpe-blocks")
-    lists = (blocks.where("shard IS NOT NULL").select("block", "shard", "words").repartition(shards, "shard")
+    lists = (blocks.where("shard IS NOT NULL").select("block", "shard", "words").repartitionById(shards, "shard")
              .mapInPandas(encode_words, "block bigint, shard int, ids binary, sizes binary"))
     texts = blocks.where("shard IS NULL").select("block", "rows", "sizes", "codes")
     return (texts.groupBy("block").cogroup(lists.groupBy("block"))
