@@ -32,37 +32,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatguard.llm.common import limit_batches, stored, tokenizer_file
+from chatguard.llm.common import limit_batches, packed_numbers, stored, tokenizer_file, unpacked_numbers
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern these ranks belong to.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 8_000_000    # text of one block, unless a single document is longer
+BLOCK_CHARACTERS = 12_000_000   # text of one block, unless a single document is longer
 LEAST_SHARDS = 16               # lists that the words of a block are dealt into, at least
 WORDS_PER_SHARD = 500_000       # distinct words of all blocks that one list number should get
 REMEMBERED_WORDS = 250_000      # encoded words that a task keeps; beyond them it starts afresh
-PACKET_CODES = 250_000        # words in one row of documents, unless a single document has more
+PACKET_CODES = 500_000        # words in one row of documents, unless a single document has more
 BETWEEN_WORDS = b"\xff"         # never part of UTF-8
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed unsigned 32-bit numbers: their count, one byte each, and
-    behind those the numbers from 255 on, by byte: first all low bytes."""
-    large = numbers[numbers >= 255].astype("<u4")
-    planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=3).compress(
-        len(numbers).to_bytes(8, "little") + np.minimum(numbers, 255).astype(np.uint8).tobytes() + planes.tobytes())
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    data = zstandard.ZstdDecompressor().decompress(data)
-    size = int.from_bytes(data[:8], "little")
-    numbers = np.frombuffer(data, np.uint8, size, 8).astype("<u4")
-    planes = np.frombuffer(data, np.uint8, offset=8 + size).reshape(4, -1)
-    numbers[numbers == 255] = np.ascontiguousarray(planes.T).view("<u4").ravel()
-    return numbers
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file."""
     with open(path, "rb") as lines:
@@ -95,7 +77,9 @@ class _Block:
         codes = np.zeros(len(words), np.uint32)
         lists: list[list[bytes]] = [[] for _ in range(shards)]
         often = np.bincount(np.concatenate(self.documents), minlength=len(words)).tolist() if words else []
-        for i in sorted(range(len(words)), key=lambda i: (-often[i], words[i])):
+        order = sorted(range(len(words)), key=words.__getitem__)
+        order.sort(key=often.__getitem__, reverse=True)
+        for i in order:
             word = words[i].encode()
             shard = xxhash.xxh32_intdigest(word) % shards
             codes[i] = len(lists[shard]) * shards + shard
@@ -107,8 +91,8 @@ class _Block:
             held += len(document)
             if held >= PACKET_CODES or end == len(self.documents):
                 part = self.documents[start:end]
-                yield self._frame(rows=[self.rows[start:end]], sizes=[_packed(np.array([len(d) for d in part]))],
-                                  codes=[_packed(codes[np.concatenate(part)])])
+                yield self._frame(rows=[self.rows[start:end]], sizes=[packed_numbers(np.array([len(d) for d in part]))],
+                                  codes=[packed_numbers(codes[np.concatenate(part)])])
                 start, held = end, 0
 
     def _frame(self, **columns) -> pd.DataFrame:
@@ -168,21 +152,21 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
                             encoded.clear()
                         encoded[word] = array("I", bpe._encode_single_piece(word)).tobytes()
                     found.append(encoded[word])
-                ids.append(_packed(np.frombuffer(b"".join(found), np.uint32)))
-                sizes.append(_packed(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                ids.append(packed_numbers(np.frombuffer(b"".join(found), np.uint32)))
+                sizes.append(packed_numbers(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
             yield pd.DataFrame({"block": batch["block"], "shard": batch["shard"], "ids": ids, "sizes": sizes})
 
     def reassemble(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
         by_code: dict[int, bytes] = {}
         for shard, ids, sizes in zip(lists["shard"], lists["ids"], lists["sizes"]):
-            ids, ends = _unpacked(ids).tobytes(), (4 * np.cumsum(_unpacked(sizes), dtype=np.int64)).tolist()
+            ids, ends = unpacked_numbers(ids).tobytes(), (4 * np.cumsum(unpacked_numbers(sizes), dtype=np.int64)).tolist()
             for place, (start, end) in enumerate(zip([0, *ends], ends)):
                 by_code[place * shards + shard] = ids[start:end]
         rows, found = [], []
         for packet, sizes, codes in zip(texts["rows"], texts["sizes"], texts["codes"]):
             rows += list(packet)
-            parts = iter(map(by_code.__getitem__, _unpacked(codes).tolist()))
-            found += [b"".join(islice(parts, size)) for size in _unpacked(sizes).tolist()]
+            parts = iter(map(by_code.__getitem__, unpacked_numbers(codes).tolist()))
+            found += [b"".join(islice(parts, size)) for size in unpacked_numbers(sizes).tolist()]
         return pd.DataFrame({"row": pd.Series(rows, dtype=object), "ids": pd.Series(found, dtype=object)})
 
     rows = documents.select(F.col(key).alias("row"), F.col(text).alias("text"))

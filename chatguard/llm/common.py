@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,21 @@ def sampled(df: DataFrame, key: str, share: float, salt: int = 0) -> DataFrame:
         return df
     steps = 1 << 30
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(steps)) < int(share * steps))
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed unsigned 32-bit numbers: their count, one byte each, and
+    behind those the numbers from 255 on, by byte: first all low bytes."""
+    large = numbers[numbers >= 255].astype("<u4")
+    planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=9).compress(
+        len(numbers).to_bytes(8, "little") + np.minimum(numbers, 255).astype(np.uint8).tobytes() + planes.tobytes())
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    data = zstandard.ZstdDecompressor().decompress(data)
+    size = int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(data, np.uint8, size, 8).astype("<u4")
+    planes = np.frombuffer(data, np.uint8, offset=8 + size).reshape(4, -1)
+    numbers[numbers == 255] = np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return numbers
