@@ -20,7 +20,7 @@ import math
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -157,16 +157,21 @@ def encode(documents: DataFrame, text: str = "text", key: str = "doc_id", folder
             yield pd.DataFrame({"block": batch["block"], "shard": batch["shard"], "ids": ids, "sizes": sizes})
 
     def reassemble(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
-        by_code: dict[int, bytes] = {}
-        for shard, ids, sizes in zip(lists["shard"], lists["ids"], lists["sizes"]):
-            ids, ends = unpacked_numbers(ids).tobytes(), (4 * np.cumsum(unpacked_numbers(sizes), dtype=np.int64)).tolist()
-            for place, (start, end) in enumerate(zip([0, *ends], ends)):
-                by_code[place * shards + shard] = ids[start:end]
+        # Where the ids of each word lie in the ids of all lists, by the word's number.
+        words = [unpacked_numbers(sizes) for sizes in lists["sizes"]]
+        ids = np.concatenate([unpacked_numbers(found) for found in lists["ids"]])
+        number = np.concatenate([np.arange(len(w)) * shards + shard for w, shard in zip(words, lists["shard"])])
+        words = np.concatenate(words)
+        size, start = np.zeros((2, number.max(initial=-1) + 1), np.int64)
+        size[number], start[number] = words, np.cumsum(words) - words
         rows, found = [], []
         for packet, sizes, codes in zip(texts["rows"], texts["sizes"], texts["codes"]):
             rows += list(packet)
-            parts = iter(map(by_code.__getitem__, unpacked_numbers(codes).tolist()))
-            found += [b"".join(islice(parts, size)) for size in unpacked_numbers(sizes).tolist()]
+            codes = unpacked_numbers(codes)
+            after = np.cumsum(size[codes])
+            tokens = ids[np.repeat(start[codes] - after + size[codes], size[codes]) + np.arange(after[-1] if len(after) else 0)]
+            ends = np.concatenate([[0], after])[np.cumsum(unpacked_numbers(sizes), dtype=np.int64)].tolist()
+            found += [tokens[begin:end].tobytes() for begin, end in zip([0, *ends], ends)]
         return pd.DataFrame({"row": pd.Series(rows, dtype=object), "ids": pd.Series(found, dtype=object)})
 
     rows = documents.select(F.col(key).alias("row"), F.col(text).alias("text"))
