@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatguard.functions.text import tokens
+from chatguard.functions.text import ASCII_SPACE_CLASS, tokens
 
-def user_stats(labelled: DataFrame) -> DataFrame:
-    """Per user: rows labelled exactly 1 and rows with a non-null id.
+def user_stats(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per user, and per value of the columns ``by``: rows labelled exactly 1
+    and rows with a non-null id.
 
     Null users form one group.  A row without id counts in
     ``hateful_count`` when labelled 1 but not in ``total_count``, so
     ``hateful_count`` can exceed ``total_count``.
     """
-    return labelled.groupBy("user").agg(
+    return labelled.groupBy(*by, "user").agg(
         F.count_if(F.col("is_hateful") == 1).alias("hateful_count"),
         F.count("id").alias("total_count"))
 
@@ -30,7 +31,7 @@ def tokenize(messages: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
             .select(*keep, (F.col("pos") + 1).cast("int").alias("position"), "word"))
 
 
-def _lower(word: Column) -> Column:
+def lower_letters(word: Column) -> Column:
     """Lower case letter by letter.  Java lowers these two by their context."""
     return F.lower(F.translate(word, "\u0130\u03a3", "i\u03c3"))
 
@@ -43,14 +44,15 @@ def drop_stop_words(words: DataFrame, stop_words) -> DataFrame:
     """
     if not isinstance(stop_words, DataFrame):
         stop_words = words.sparkSession.createDataFrame([(w,) for w in stop_words], "word string")
-    listed = stop_words.select(_lower(F.col("word")).alias("_lw")).distinct()
-    return words.withColumn("_lw", _lower(F.col("word"))).join(listed, "_lw", "left_anti").drop("_lw")
+    listed = stop_words.select(lower_letters(F.col("word")).alias("_lw")).distinct()
+    return words.withColumn("_lw", lower_letters(F.col("word"))).join(listed, "_lw", "left_anti").drop("_lw")
 
 
-def word_counts(messages: DataFrame, stop_words) -> DataFrame:
-    """Case-sensitive count of every word, stop words dropped.  Words are
-    counted first, so the stop list meets one row per word."""
-    counted = tokenize(messages, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_counts(messages: DataFrame, stop_words, by: tuple[str, ...] = ()) -> DataFrame:
+    """Case-sensitive count of every word, also per value of the columns
+    ``by``, stop words dropped.  Words are counted first, so the stop list meets
+    one row per word."""
+    counted = tokenize(messages, keep=by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
     return drop_stop_words(counted, stop_words)
 
 
@@ -147,3 +149,19 @@ def first_offences(labelled: DataFrame, order: tuple[str, ...] = ("arrival", "so
                          *[F.col("_first")[c].alias("first_offence_at" if c == "arrival" else c)
                            for c in order],
                          "messages_before")
+
+
+def folded_name(user: Column) -> Column:
+    """A user name without ASCII white space around it and in lower case."""
+    return lower_letters(F.regexp_replace(user, rf"\A{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+\z", ""))
+
+
+def name_variants(stats: DataFrame) -> DataFrame:
+    """Folded names that several users share: ``name``, ``spellings`` (the
+    users as written, sorted) and the sums of their counts.  The null user has
+    no name and is left out."""
+    return (stats.where(F.col("user").isNotNull())
+            .groupBy(folded_name(F.col("user")).alias("name"))
+            .agg(F.array_sort(F.collect_set("user")).alias("spellings"),
+                 F.sum("hateful_count").alias("hateful_count"), F.sum("total_count").alias("total_count"))
+            .where(F.size("spellings") > 1))

@@ -328,3 +328,24 @@ ranked AS (
   FROM lab)
 SELECT "user", arrival AS first_offence_at, source, id, text, messages_before
 FROM ranked WHERE label = 1 AND n_in_label = 1"""
+
+USER_NAME_VARIANTS_SQL = _STATS + """,
+named AS (
+  SELECT *, lower(translate(trim("user", ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 'İΣ', 'iσ')) AS name
+  FROM user_stats WHERE "user" IS NOT NULL)
+SELECT name, list("user" ORDER BY "user") AS spellings, sum(hateful_count)::BIGINT AS hateful_count,
+       sum(total_count)::BIGINT AS total_count
+FROM named GROUP BY name HAVING count(*) > 1"""
+
+OTHERS_MESSAGES_SQL = MESSAGE_STORE_SQL + """ WHERE "user" IS DISTINCT FROM 'botwatch_7'"""
+
+USER_SESSIONS_SQL = _with(_FEED_DECODED, _FEED_ROWS, _VERDICTS) + """,
+said AS (
+  SELECT f."user", f.received_at AS moment, coalesce(v.verdict, f.is_hateful) = 1 AS hateful
+  FROM feed_rows f LEFT JOIN verdicts v ON f.id = v.id AND f.text IS NOT NULL WHERE f."user" IS NOT NULL),
+paused AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY "user" ORDER BY moment) > INTERVAL 30 MINUTE, true) AS starts FROM said),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY "user" ORDER BY moment) AS session FROM paused)
+SELECT "user", min(moment) AS started_at, max(moment) AS ended_at, count(*) AS n_messages,
+       count(*) FILTER (WHERE hateful) AS n_hateful
+FROM numbered GROUP BY "user", session"""

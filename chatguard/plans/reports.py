@@ -118,9 +118,9 @@ def hateful_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each distinct stop word removes (0 if none)."""
     t = MessageTables(spark, data_dir)
-    listed = t.stop_words().select(F.lower("word").alias("word")).distinct()
+    listed = t.stop_words().select(S.lower_letters(F.col("word")).alias("word")).distinct()
     hits = (S.tokenize(t.messages(), keep=())
-            .select(F.lower("word").alias("word"))
+            .select(S.lower_letters(F.col("word")).alias("word"))
             .join(listed, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("removed")))
     return (listed.join(hits, "word", "left")
@@ -363,3 +363,9 @@ def user_first_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     abuse starts at once or after a while."""
     t = MessageTables(spark, data_dir)
     return S.first_offences(label_messages(t.timed_messages(), t.verdicts()))
+
+
+def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who write under several spellings of one name, which differ only
+    in case or in white space around it, with their joint counts."""
+    return S.name_variants(S.user_stats(MessageTables(spark, data_dir).labelled()))

@@ -22,8 +22,6 @@ BAD_LABEL = "bad_label"
 
 # The message fields read from a frame in one VARIANT extraction; the label
 # stays a VARIANT so its JSON type can be checked.
-# Put after a frame to see where its first value ends.
-_END = "end-of-frame-5f1c"
 _FRAME_STRUCT = "struct<type string, id string, text string, user string, is_hateful variant>"
 
 
@@ -31,8 +29,8 @@ def parse_frames(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the message fields and a ``reason`` column (null for good frames).
 
     Each frame is parsed once, as the first element of an array that ends with
-    a mark: where the mark does not come second, the frame held more than one
-    value.  The fields are read by exact key in one
+    the frame's own digest, which no frame can contain: where it does not come
+    second, the frame held more than one value.  The fields are read by exact key in one
     extraction, a missing key or JSON null giving null.  Escaped and raw
     Unicode decode to the same text.  ``reason`` is ``not_json`` for text
     that is not exactly one JSON value, ``not_object`` for JSON that is not an object and
@@ -40,13 +38,13 @@ def parse_frames(frames: DataFrame, value_col: str = "value") -> DataFrame:
     nor null.
     """
     value = F.col(value_col)
-    marked = F.when(~value.contains(_END), F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    marked = F.concat(F.lit("["), value, F.lit(',"'), F.md5(value), F.lit('"]'))
     # The one-element explode keeps later steps from parsing the frame again.
     parsed = frames.select("*", F.explode(F.array(F.try_parse_json(marked))).alias("_v"))
     fields = parsed.select("*", F.try_variant_get("_v", "$[0]", _FRAME_STRUCT).alias("_m"),
                            F.try_variant_get("_v", "$[1]", "string").alias("_end"))
     label_kind = F.schema_of_variant(F.col("_m.is_hateful"))
-    reason = (F.when(~F.col("_end").eqNullSafe(_END), F.lit(NOT_JSON))
+    reason = (F.when(~F.coalesce(F.col("_end") == F.md5(value), F.lit(False)), F.lit(NOT_JSON))
               .when(F.col("_m").isNull(), F.lit(NOT_OBJECT))
               .when(label_kind.isNotNull() & (label_kind != "VOID") & ~label_kind.isin(*INTEGER_KINDS),
                     F.lit(BAD_LABEL)))

@@ -58,6 +58,7 @@ CASES = {
     "chunk_corpus": (C.chunk_corpus, Q.ASSIGN_CHUNKS_SQL),
     "hourly_hate_trend": (R.hourly_hate_trend, Q.HOURLY_HATE_TREND_SQL),
     "repeat_offenders": (R.repeat_offenders, Q.REPEAT_OFFENDERS_SQL),
+    "user_name_variants": (R.user_name_variants, Q.USER_NAME_VARIANTS_SQL),
     "user_first_offence": (R.user_first_offence, Q.USER_FIRST_OFFENCE_SQL),
 }
 

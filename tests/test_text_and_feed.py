@@ -77,10 +77,11 @@ def test_stop_words_match_letter_by_letter(spark):
 
 def test_a_frame_holds_exactly_one_value(spark):
     # Frames made up for the test.
-    values = ['{"id":"1"} junk', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}],[1', ' {"id":"1"}\n', None]
+    values = ['{"id":"1"} junk', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}],[1', ' {"id":"1"}\n', None,
+              '{"id":"7","text":"\\",\\"]} end-of-frame-5f1c"}']
     frames = spark.createDataFrame(list(enumerate(values)), "frame_id int, value string")
     assert {r.frame_id: r.reason for r in quarantine_frames(frames).collect()} == dict.fromkeys([0, 1, 2, 3, 5], "not_json")
-    assert [r.id for r in decode_frames(frames).collect()] == ["1"]
+    assert [r.id for r in decode_frames(frames).collect()] == ["1", "7"]
 
 
 def test_a_frame_is_parsed_once(spark):
