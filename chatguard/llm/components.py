@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = (smaller.select(F.col("u").alias("v"), F.col("m").alias("u"))
                  .unionByName(smallest.select("v", F.col("m").alias("u")))
                  .where("u < v").distinct().checkpoint())
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") / F.lit(2.0 ** 40))).first()
-        state = (state[0], round(state[1] or 0, 3))
+        # Both are exact, whatever the order of rows.
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before:
             break
         before = state

@@ -71,12 +71,13 @@ def path_of(url: Column) -> Column:
 
 def _last_labels(host: Column, suffixes: Collection[str], more: int) -> Column:
     """The longest of ``suffixes`` that fits, else the last label, and ``more``
-    labels before it."""
+    labels before it.  A port is left out, and an IP address stays whole."""
+    host = F.regexp_replace(host, r":\d*$", "")
     found = F.substring_index(host, ".", -1 - more)
     for labels in sorted({s.count(".") + 1 for s in suffixes}):
         fits = F.substring_index(host, ".", -labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
         found = F.when(fits, F.substring_index(host, ".", -labels - more)).otherwise(found)
-    return found
+    return F.when(host.rlike(r"^\[|^\d+(\.\d+){3}$"), host).otherwise(found)
 
 
 def registered_domain(host: Column, suffixes: Collection[str] = SUFFIXES) -> Column:

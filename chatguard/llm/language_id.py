@@ -5,9 +5,9 @@ scored word by word: a known word adds its log frequency in each language; an
 unseen word is judged by its longest character n-grams that training has
 seen, five characters down to one.
 
-The model is a bounded table (``max_words`` per language), so it is collected,
-turned into scores once and shipped to the tasks; documents are scored where
-they lie.
+The model holds every word of a bounded sample of documents, so it is
+collected, turned into scores once and shipped to the tasks; documents are
+scored where they lie.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatguard.llm.common import limit_batches, sampled
 
 UNDETERMINED = "und"
-MAX_DOCUMENTS = 40_000   # labelled documents the model is fitted on, at most about
-MAX_WORDS = 40_000       # words kept per language, most frequent first
+MAX_DOCUMENTS = 5_000    # labelled documents the model is fitted on, at most about
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 400_000   # scored words a task keeps at hand
 
@@ -42,7 +41,7 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                  max_documents: int = MAX_DOCUMENTS, max_words: int = MAX_WORDS) -> LanguageModel:
+                  max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
     """Fit on documents whose ``lang`` is not null.
 
     At most about ``max_documents`` of them are used, chosen by a hash of
@@ -52,11 +51,8 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
     share = max_documents / max(1, labelled.select(lang).count())
     words = sampled(labelled, key, share).select(
         F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = counts.withColumn("_r", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.col("n").desc(), F.col("word"))))
     found: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in ranked.where(F.col("_r") <= max_words).select("lang", "word", "n").toLocalIterator():
+    for row in words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toLocalIterator():
         found[row["lang"]][row["word"]] = row["n"]
     return LanguageModel({name: found[name] for name in sorted(found)})
 

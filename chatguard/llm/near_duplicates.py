@@ -121,7 +121,8 @@ def _links_within_groups(groups: DataFrame, percent: int) -> DataFrame:
 
     Both sides are dealt into blocks, so no task sees a whole large group.  All
     members linked to the hub belong together already; of those, one link per
-    block is enough.
+    block is enough.  Of the others, a link is left out when earlier links of
+    the task connect its ends, so links grow with the group, not with its square.
     """
     sizes = (groups.groupBy("hub").agg(F.count(F.lit(1)).alias("all"), F.count_if(~F.col("linked")).alias("open"))
              .where("open > 0 AND all > 1")
@@ -143,6 +144,7 @@ def _links_within_groups(groups: DataFrame, percent: int) -> DataFrame:
             starts = np.append(0, np.cumsum(sizes)[:-1])
             ids, linked = others["member"].to_numpy(), others["linked"].to_numpy(dtype=bool)
             present = np.zeros(len(vocabulary), np.int64)
+            cluster = np.arange(len(ids))       # of members that links of this task connect
             for one, shingles in zip(asked["one"], asked["own"]):
                 at = np.searchsorted(vocabulary, shingles)
                 at = at[(at < len(vocabulary)) & (vocabulary[np.minimum(at, len(vocabulary) - 1)] == shingles)]
@@ -150,8 +152,13 @@ def _links_within_groups(groups: DataFrame, percent: int) -> DataFrame:
                 common = np.add.reduceat(present[codes], starts)
                 present[at] = 0
                 near = (100 * common >= percent * (len(shingles) + sizes - common)) & (ids != one)
-                partners = ids[near & ~linked & (ids < one)].tolist() + ids[near & linked][:1].tolist()
+                own = cluster[ids == one]
+                apart = near & ~linked & (ids < one) & ~np.isin(cluster, own)
+                joined, first = np.unique(cluster[apart], return_index=True)
+                partners = ids[apart][first].tolist() + ids[near & linked][:1].tolist()
                 found += [(one, partner) for partner in partners]
+                if len(joined):
+                    cluster[np.isin(cluster, np.append(joined, own))] = joined[0]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return (queries.groupBy("hub_", "x_", "y_").cogroup(rows.groupBy("hub", "x", "y"))

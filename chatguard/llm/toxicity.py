@@ -32,9 +32,7 @@ from pyspark.sql import functions as F
 from chatguard.llm.common import limit_batches, sampled
 
 MAX_DOCUMENTS = 8_000     # labelled documents per class that training reads, at most about
-MAX_TOXIC_WORDS = 1_500
-MAX_TOXIC_PHRASES = 1_500
-MAX_ORDINARY_WORDS = 2_000
+ORDINARY_WORDS = 2_000    # size of the dictionary of ordinary text, most common words first
 RARER_ELSEWHERE = 8       # how much rarer a toxic word must be in ordinary text
 DECISION = 0.3            # scores from here on count as toxic
 THRESHOLDS = range(2, 9)  # bytes saved by a window, tried in calibration
@@ -171,9 +169,9 @@ def _toxic_phrases(documents: DataFrame, text: str, words: list[str], total_a: i
     counted = (phrases.join(F.broadcast(often.select("word")), "word", "left_semi").distinct().groupBy("word")
                .agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")))
     rare = F.col("a") / total_a > RARER_ELSEWHERE * (F.col("b") + 0.5) / total_b
-    suspects = counted.where(rare).orderBy(F.col("a").desc(), "word").limit(4 * MAX_TOXIC_PHRASES).collect()
+    suspects = counted.where(rare).collect()
     # There are no more different phrases of either length than places where one begins.
-    return _telling(suspects, total_a, total_b, 2 * (total_a + total_b))[:MAX_TOXIC_PHRASES]
+    return _telling(suspects, total_a, total_b, 2 * (total_a + total_b))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
@@ -203,13 +201,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", ke
     if not totals["a"] or not totals["b"]:
         return ToxicityModel(b"", b"")
     rare = F.col("a") / totals["a"] > RARER_ELSEWHERE * (F.col("b") + 0.5) / totals["b"]
-    suspects = (contexts.where((F.col("a") >= 3) & rare)
-                .orderBy(F.col("a").desc(), "word").limit(4 * MAX_TOXIC_WORDS).collect())
-    toxic = _telling(suspects, totals["a"], totals["b"], contexts.count())[:MAX_TOXIC_WORDS]
+    suspects = contexts.where((F.col("a") >= 3) & rare).collect()
+    toxic = _telling(suspects, totals["a"], totals["b"], contexts.count())
     phrases = _toxic_phrases(examples, text, toxic, totals["a"], totals["b"])
-    common = contexts.orderBy(F.col("b").desc(), "word").limit(MAX_ORDINARY_WORDS + len(toxic)).collect()
+    common = contexts.orderBy(F.col("b").desc(), "word").limit(ORDINARY_WORDS + len(toxic)).collect()
     listed = set(toxic)
-    ordinary = [r["word"] for r in common if r["word"] not in listed][:MAX_ORDINARY_WORDS]
+    ordinary = [r["word"] for r in common if r["word"] not in listed][:ORDINARY_WORDS]
     return _calibrated(ToxicityModel(_dictionary(toxic + phrases), _dictionary(ordinary)), examples, text, shares)
 
 

@@ -54,6 +54,11 @@ def test_domains_under_suffixes_of_several_labels(spark):
     assert {url: v[3] for url, v in verdicts.items()} == {"http://h1.spam.co.uk/": "block", "http://h1.good1.co.uk/": "allow"}
 
 
+def test_ports_and_addresses(spark):
+    hosts = spark.createDataFrame([("a.bad.com:8080",), ("10.1.2.3",), ("10.1.2.3:80",), ("[::1]:80",)], "host string")
+    assert [r[0] for r in hosts.select(registered_domain(hosts.host)).collect()] == ["bad.com", "10.1.2.3", "10.1.2.3", "[::1]"]
+
+
 def test_reputation_without_labels_or_pages(spark):
     assert judged(spark, ["http://a.net/"], [("a.net", None)])["http://a.net/"][3] == "allow"
     assert judged(spark, ["http://a.net/"], [])["http://a.net/"][3] == "allow"

@@ -3,7 +3,9 @@
 import re
 
 import numpy as np
-from chatguard.llm import vector_search
+
+from chatguard.llm import near_duplicates, vector_search
+from chatguard.llm.components import connected_components
 from chatguard.llm.near_duplicates import BAND_BINS, find_near_duplicates, signature
 
 
@@ -109,6 +111,16 @@ def test_members_of_a_group_too_large_for_one_block_are_all_linked(spark, monkey
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == smallest_linked(documents, 3, 85)
 
 
+def test_links_grow_with_a_group_and_not_with_its_square(spark):
+    # A group whose hub is like none of its members, which are all alike.
+    for size in (50, 400):
+        rows = [(0, i, i % 7 == 0, [1, 2, 3] if i % 7 else [8, 9, i + 10]) for i in range(1, size)]
+        groups = spark.createDataFrame(rows, "hub bigint, member bigint, linked boolean, shingles array<bigint>")
+        links = near_duplicates._links_within_groups(groups, 85)
+        assert size / 2 < links.count() < size
+        assert connected_components(links).select("component").distinct().count() == 1
+
+
 def test_near_duplicates_without_keys_or_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "a b c d"), (4, "a b c d")], "doc_id bigint, text string")
     found = sorted(map(tuple, find_near_duplicates(rows).collect()), key=str)
