@@ -6,13 +6,14 @@ the length surges the main text begins, where it dives to nothing it ends,
 and what lies between is kept.  Elements that never hold main text (menus,
 forms, adverts and the like) leave a run of empty lines behind, and text inside
 links does not count, so the length dives there.  Where the page marks an
-article and its text surges, dives do not end it: all its lines are kept that
-have text outside links.
+article and its text surges, dives do not end it: all its headings and
+paragraphs are kept, and all other lines that have text outside links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -34,11 +35,24 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr"}
-# Words in class, id or role that mark notices, adverts, sidebars and comments.
+# Blocks of running text, which may be one link.
+PROSE = {"blockquote", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
+# Items of lists.  They may lack an end tag and then end at the next item or with their list.
+ITEMS = {"dd", "dt", "li"}
+LISTS = {"dl", "menu", "ol", "ul"}
+# Names in class, id or role that mark notices, adverts, sidebars and comments: one
+# of the first words, alone or with words that only tell a part of the page.  So
+# "site-footer" and "share_buttons" are such names, "has-sidebar" and "share-price" are not.
+BOILERPLATE_WORD = (
+    "ads?|advert\\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation"
+    "|newsletter|notice|pagination|popup|promo|promotions?|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe"
+    "|toolbar|widget")
+PART_WORD = (
+    "area|articles|bar|block|body|bottom|box|buttons?|container|content|form|global|icons?|inner|item|left|links?|list|main"
+    "|media|mobile|outer|overlay|page|posts|primary|right|secondary|section|signup|site|slot|sticky|stories|sub|thread|top"
+    "|unit|wrap|wrapper|\\d+")
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu"
-    r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe"
-    r"|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    rf"(?<!\S)(?:(?:{PART_WORD})[_-]+)*+(?:{BOILERPLATE_WORD})(?:[_-]+(?:{PART_WORD}|{BOILERPLATE_WORD}))*+(?!\S)", re.IGNORECASE)
 
 
 # A comment, a declaration or a tag with its attributes.  What never ends runs to
@@ -53,15 +67,22 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
 
 
 class _Lines:
-    """Collects ``(text, characters outside links, article)`` per line of a
-    page.  Articles are numbered from 1; 0 is text outside them."""
+    """Collects ``(text, characters outside links, article, prose)`` per line of
+    a page.  Articles are numbered from 1; 0 is text outside them.  ``prose``
+    tells lines of headings and paragraphs.
+
+    An end tag ends all elements opened since its own start tag, so one without
+    an end tag ends with the element around it."""
 
     def __init__(self, html: str):
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
         self.plain = 0
-        self.links = 0
-        self.skipped, self.depth = "", 0    # element being skipped, and how many of its name are open
+        self.open: list[str] = []    # elements, the innermost last
+        self.count: Counter[str] = Counter()    # of open elements by name
+        self.items: list[list[int]] = []    # places in ``open`` of each list and its item, or -1
+        self.skipped = -1    # place in ``open`` of the element being skipped, or -1
+        self.named = False   # whether its name is why
         self.articles = [0]    # those open, the innermost last
         self.seen = 0
         at = 0
@@ -84,54 +105,98 @@ class _Lines:
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, min(self.plain, len(text)), self.articles[-1]))
+            prose = any(self.count[tag] for tag in PROSE)
+            self.lines.append((text, min(self.plain, len(text)), self.articles[-1], prose))
         self.parts, self.plain = [], 0
 
+    def close(self, place: int) -> None:
+        """End all open elements from ``place`` on."""
+        while len(self.open) > place:
+            tag = self.open.pop()
+            self.count[tag] -= 1
+            if tag == "article" and self.skipped < 0:
+                self.articles.pop()
+            if self.skipped == len(self.open):
+                self.skipped, self.named = -1, False
+        while self.items and self.items[-1][0] >= place:
+            self.items.pop()
+        if self.items and self.items[-1][1] >= place:
+            self.items[-1][1] = -1
+
     def start_tag(self, tag: str, attributes: str) -> None:
-        if self.skipped == "p" and tag not in INLINE:
-            self.skipped = ""    # a block ends an open paragraph
-        if self.skipped:
-            self.depth += tag == self.skipped
-            return
-        if tag in UNSEEN:
-            self.skipped, self.depth = tag, 1
-            return
         if tag in VOID and tag not in ("br", "hr"):
             return
-        named = " ".join(a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(attributes)
-                         if a[1].lower() in ("class", "id", "role"))
-        # An article's own header holds its headline.
-        unwanted = tag in SKIPPED and not (tag == "header" and self.articles[-1])
-        if unwanted or (tag not in ("html", "body", "article", "main") and named and BOILERPLATE.search(named)):
-            self.end_line()
-            self.lines += [("", 0, 0)] * WINDOW
-            if tag not in VOID:
-                self.skipped, self.depth = tag, 1
+        self.end_implied(tag)
+        by_name = bool(attributes) and (self.skipped < 0 or self.named) and any(
+            BOILERPLATE.search(a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(attributes)
+            if a[1].lower() in ("class", "id", "role"))
+        if self.named and not self.seen and not by_name and tag in ("article", "main"):
+            self.skipped, self.named = -1, False    # what holds the page's first article is no boilerplate
+        if self.skipped < 0 and tag not in UNSEEN:
+            by_name = by_name and tag not in ("html", "body", "article", "main")
+            # An article's own header holds its headline.
+            unwanted = by_name or tag in SKIPPED and not (tag == "header" and self.articles[-1])
+            if unwanted or tag not in INLINE:
+                self.end_line()
+            if unwanted:
+                self.lines += [("", 0, 0, False)] * WINDOW
+                self.skipped, self.named = len(self.open), by_name and tag not in SKIPPED
+        elif self.skipped < 0:
+            self.skipped, self.named = len(self.open), False
+        if tag in VOID:
+            if self.skipped == len(self.open):
+                self.skipped, self.named = -1, False
             return
-        self.links += tag == "a"
-        if tag not in INLINE:
-            self.end_line()
-        if tag == "article":
+        if tag in LISTS:
+            self.items.append([len(self.open), -1])
+        elif tag in ITEMS and self.items:
+            self.items[-1][1] = len(self.open)
+        self.open.append(tag)
+        self.count[tag] += 1
+        if tag == "article" and self.skipped < 0:
             self.seen += 1
             self.articles.append(self.seen)
 
+    def end_implied(self, tag: str) -> None:
+        """End what needs no end tag before ``tag``: a paragraph before a block,
+        an item before the next one, the head before the body."""
+        place = -1
+        if tag in ITEMS and self.items and self.items[-1][1] >= 0:
+            place = self.items[-1][1]
+        elif tag == "body" and self.count["head"]:
+            place = self.open.index("head")
+        elif self.count["p"] and tag not in INLINE and tag not in UNSEEN and tag != "br":
+            place = len(self.open) - 1
+            while self.open[place] in INLINE:
+                place -= 1
+            if self.open[place] != "p":
+                return
+        if place >= 0:
+            self.end_at(place)
+
+    def end_at(self, place: int) -> None:
+        if self.skipped < 0 or place < self.skipped:
+            self.end_line()
+        self.close(place)
+
     def end_tag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
+        if not self.count[tag]:
+            if self.skipped < 0 and tag not in INLINE:
+                self.end_line()
             return
-        self.links = max(0, self.links - (tag == "a"))
-        if tag not in INLINE:
-            self.end_line()
-        if tag == "article" and len(self.articles) > 1:
-            self.articles.pop()
+        place = len(self.open) - 1
+        while self.open[place] != tag:
+            place -= 1
+        if tag in INLINE or tag in UNSEEN:
+            self.close(place)
+        else:
+            self.end_at(place)
 
     def text(self, data: str) -> None:
-        if data and not self.skipped:
+        if data and self.skipped < 0:
             data = unescape(data)
             self.parts.append(data)
-            if not self.links:
+            if not self.count["a"]:
                 self.plain += len(data)
 
 
@@ -145,7 +210,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines = _Lines(html).lines
-    lengths = [n for _, n, _ in lines] + [0] * WINDOW
+    lengths = [n for _, n, _, _ in lines] + [0] * WINDOW
     windows = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
     surge = min(SURGE, max(windows, default=0))
     if not surge:
@@ -166,8 +231,8 @@ def main_text(html: str | None) -> str:
         end = i
         kept.update(range(start, end))
     surged.discard(0)
-    return "\n".join(text for i, (text, plain, article) in enumerate(lines)
-                     if text and (i in kept or plain and article in surged))
+    return "\n".join(text for i, (text, plain, article, prose) in enumerate(lines)
+                     if text and (i in kept or (plain or prose) and article in surged))
 
 
 def extract_main_text(html: Column) -> Column:

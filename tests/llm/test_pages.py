@@ -80,6 +80,31 @@ def test_an_article_runs_on_behind_what_it_skips(part):
     assert main_text(page) == f"Title\n{LONG.strip()}\nThe end."
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class=widget><div>", "</div></div>"),
+    ("<ul><li class=menu-item>Home<li class=menu-item>News</ul>", ""), ("<div><li class=menu-item>Home</div>", ""),
+    ("<head><title>T</title><body>", ""), ("<div><div class=ad>Buy</p></div></div>", "")])
+def test_elements_around_and_before_an_article(before, after):
+    assert main_text(f"{before}<article><p>{LONG}</p></article>{after}<div class=comments><p>{LONG}</div>") == LONG.strip()
+
+
+def test_articles_keep_links_that_are_headings_or_paragraphs():
+    menu = "<nav>Home</nav><ul><li><a>1</a><li><a>2</a></ul>"
+    parts = "<div class=share-price>5 dollars</div><div id='related-work'>Others did it before.</div>"
+    page = f"<article><h1><a href=/>Title</a></h1>{menu}<p>{LONG}</p>{parts}<nav>Next</nav><p><a href=/b>The end.</a></p></article>"
+    assert main_text(page) == f"Title\n{LONG.strip()}\n5 dollars\nOthers did it before.\nThe end."
+
+
+@pytest.mark.parametrize("name", ["ad", "top-banner", "site-footer", "share_buttons", "x comment-body", "related-posts", "ad-slot-2"])
+def test_names_of_boilerplate(name):
+    assert main_text(f"<p>{LONG}</p><div class='{name}'><p>{LONG}</div>") == LONG.strip()
+
+
+def test_comments_marked_as_articles_stay_out():
+    comment = f"<li class=comment><article class=comment-body><p>{LONG}</article>"
+    assert main_text(f"<div><p>{LONG}</p></div><ol class=comment-list>{comment}{comment}</ol>") == LONG.strip()
+
+
 def test_unseen_elements_part_no_text():
     assert main_text(f"<h1>Title</h1><script>x</script><p>{LONG}on<style>p</style>ward</p>") == f"Title\n{LONG}onward"
 
@@ -98,7 +123,7 @@ def test_odd_markup(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("part", ["<", "<a ", "<a b='", "<!--", "</p ", "<script>", "<div>", "&"])
+@pytest.mark.parametrize("part", ["<", "<a ", "<a b='", "<!--", "</p ", "<script>", "<div>", "&", "<p>", "<li>", "<ul><li>", "<b>", "<p><b></div>"])
 def test_time_grows_with_the_page_only(part):
     start = time.process_time()
     main_text(part * 100_000)
