@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from chatguard.functions.text import ASCII_SPACE_CLASS, tokens
 
-def user_stats(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def user_stats(labelled: DataFrame, by: tuple[str, ...] = (), with_rows: bool = False) -> DataFrame:
     """Per user, and per value of the columns ``by``: rows labelled exactly 1
-    and rows with a non-null id.
+    and rows with a non-null id, ``with_rows`` also all rows as ``row_count``.
 
     Null users form one group.  A row without id counts in
     ``hateful_count`` when labelled 1 but not in ``total_count``, so
@@ -22,7 +22,8 @@ def user_stats(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     return labelled.groupBy(*by, "user").agg(
         F.count_if(F.col("is_hateful") == 1).alias("hateful_count"),
-        F.count("id").alias("total_count"))
+        F.count("id").alias("total_count"),
+        *[F.count(F.lit(1)).alias("row_count")] * with_rows)
 
 
 def tokenize(messages: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:

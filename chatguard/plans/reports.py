@@ -180,12 +180,11 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_snapshot(spark: SparkSession, data_dir: str, processed_at=None) -> DataFrame:
     """The dashboard snapshot after all messages, the whole input being one
-    batch.  The labelled messages are computed once and shared by every
-    piece of the snapshot."""
+    batch.  The messages are read twice: once for all counts by user, once
+    for the words, which need no labels."""
     t = MessageTables(spark, data_dir)
-    labelled = t.labelled()
-    return build_snapshot(labelled, S.user_stats(labelled),
-                          S.word_counts(labelled, t.stop_words()), processed_at)
+    return build_snapshot(None, S.user_stats(t.labelled(), with_rows=True),
+                          S.word_counts(t.messages(), t.stop_words()), processed_at)
 
 
 def final_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:

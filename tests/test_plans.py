@@ -65,3 +65,11 @@ def test_user_stats_scan_reads_only_needed_columns(spark, data_root):
     df.collect()
     plan = plan_text(df)
     assert "ReadSchema: struct<id:string,text:string,user:string,is_hateful:int,source_file:string," in plan
+
+
+def test_the_snapshot_reads_the_messages_twice(spark, data_root):
+    snapshot = R.final_snapshot(spark, os.path.join(data_root, "sf0.001"))
+    snapshot.collect()
+    final_plan = plan_text(snapshot).split("== Initial Plan ==")[0]
+    scans = [line for line in final_plan.splitlines() if "Scan parquet" in line and "feed_frames" in line]
+    assert len(scans) == 2
