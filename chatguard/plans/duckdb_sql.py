@@ -349,3 +349,50 @@ numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY "user"
 SELECT "user", min(moment) AS started_at, max(moment) AS ended_at, count(*) AS n_messages,
        count(*) FILTER (WHERE hateful) AS n_hateful
 FROM numbered GROUP BY "user", session"""
+
+HATEFUL_PHRASES_SQL = _BASE + f""",
+said AS (
+  SELECT row_number() OVER () AS n, coalesce(is_hateful = 1, false) AS hateful,
+         list_filter(regexp_split_to_array(text, '{_SPACE}+'), lambda w: w <> '') AS w
+  FROM labelled WHERE text IS NOT NULL),
+held AS (
+  SELECT n, hateful, unnest(w) AS phrase FROM said
+  UNION
+  SELECT n, hateful, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS phrase FROM said),
+counts AS (
+  SELECT phrase, count(*) FILTER (WHERE hateful) AS n_hateful, count(*) FILTER (WHERE NOT hateful) AS n_other
+  FROM held GROUP BY phrase HAVING bool_or(hateful)),
+smoothed AS (
+  SELECT *, n_hateful + 0.5::DOUBLE AS a, n_other + 0.5::DOUBLE AS b,
+         (SELECT count(*) FROM said WHERE hateful) - n_hateful + 0.5::DOUBLE AS c,
+         (SELECT count(*) FROM said WHERE NOT hateful) - n_other + 0.5::DOUBLE AS d
+  FROM counts)
+SELECT phrase, n_hateful, n_other, ln(a * d / (b * c)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS score
+FROM smoothed
+WHERE NOT (lower(string_split(phrase, ' ')[1]) IN (SELECT lower(word) FROM stop_list WHERE word IS NOT NULL)
+           AND lower(string_split(phrase, ' ')[-1]) IN (SELECT lower(word) FROM stop_list WHERE word IS NOT NULL))"""
+
+COPIED_MESSAGE_RAIDS_SQL = _with(_FEED_DECODED, _FEED_ROWS, _TIMED) + rf""",
+said AS (
+  SELECT lower(translate(trim(regexp_replace(replace(regexp_replace(text, '[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]', '', 'g'), chr(160), ' '),
+                                             '{_SPACE}+', ' ', 'g')), 'İΣ', 'iσ')) AS said, "user", arrival
+  FROM timed WHERE "user" IS NOT NULL),
+paused AS (
+  SELECT *, coalesce(arrival - lag(arrival) OVER (PARTITION BY said ORDER BY arrival) > INTERVAL 10 MINUTE, true) AS starts
+  FROM said WHERE said <> ''),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY said ORDER BY arrival) AS wave FROM paused)
+SELECT said AS text, min(arrival) AS started_at, max(arrival) AS ended_at, count(*) AS n_messages,
+       list(DISTINCT "user" ORDER BY "user") AS users
+FROM numbered GROUP BY said, wave HAVING count(DISTINCT "user") >= 3"""
+
+HATEFUL_MESSAGE_CONTEXT_SQL = _with(_FEED_DECODED, _FEED_ROWS, _VERDICTS) + """,
+chat AS (
+  SELECT f.frame_id, f.received_at, f."user", f.text, coalesce(v.verdict, f.is_hateful) AS label,
+         {'frame_id': frame_id, 'user': "user", 'text': text} AS said
+  FROM feed_rows f LEFT JOIN verdicts v ON f.id = v.id AND f.text IS NOT NULL),
+around AS (
+  SELECT *, list(said) OVER (ORDER BY received_at, frame_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS before,
+         list(said) OVER (ORDER BY received_at, frame_id ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS after
+  FROM chat)
+SELECT frame_id, received_at, "user", text, coalesce(before, []) AS before, coalesce(after, []) AS after
+FROM around WHERE label = 1"""

@@ -368,3 +368,25 @@ def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who write under several spellings of one name, which differ only
     in case or in white space around it, with their joint counts."""
     return S.name_variants(S.user_stats(MessageTables(spark, data_dir).labelled()))
+
+
+def hateful_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs of hateful messages, scored by how far they set
+    them apart, to spot new insults and harmless words used as such."""
+    from chatguard.operators.phrases import hateful_phrases as phrases
+    t = MessageTables(spark, data_dir)
+    return phrases(t.labelled(), t.stop_words())
+
+
+def copied_message_raids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same text posted by several users within minutes of each other."""
+    from chatguard.operators.raids import copied_message_raids as raids
+    return raids(MessageTables(spark, data_dir).timed_messages())
+
+
+def hateful_message_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hateful message of the live feed with the five before and after it."""
+    from chatguard.operators.context import with_context
+    t = MessageTables(spark, data_dir)
+    chat = label_messages(t.feed(), t.verdicts())
+    return with_context(chat, F.col("is_hateful") == 1).select("frame_id", "received_at", "user", "text", "before", "after")

@@ -60,6 +60,8 @@ CASES = {
     "repeat_offenders": (R.repeat_offenders, Q.REPEAT_OFFENDERS_SQL),
     "user_name_variants": (R.user_name_variants, Q.USER_NAME_VARIANTS_SQL),
     "user_first_offence": (R.user_first_offence, Q.USER_FIRST_OFFENCE_SQL),
+    "copied_message_raids": (R.copied_message_raids, Q.COPIED_MESSAGE_RAIDS_SQL),
+    "hateful_message_context": (R.hateful_message_context, Q.HATEFUL_MESSAGE_CONTEXT_SQL),
 }
 
 
@@ -69,3 +71,13 @@ def test_report_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     report, sql = CASES[name]
     assert_same_multiset(spark_rows(report(spark, data_dir)), duckdb_rows(sql, data_dir))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hateful_phrases_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    found = {r[0]: r[1:] for r in spark_rows(R.hateful_phrases(spark, data_dir))}
+    want = {r[0]: r[1:] for r in duckdb_rows(Q.HATEFUL_PHRASES_SQL, data_dir)}
+    assert found.keys() == want.keys() and want
+    # The two engines' logarithms may differ in the last digit.
+    assert all(found[p] == pytest.approx(want[p], abs=1e-9) for p in want)
