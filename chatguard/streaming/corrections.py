@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatguard.operators import stats as S
@@ -89,6 +89,50 @@ def rescore(job: ModerationJob, messages: DataFrame, replies: DataFrame, transpo
                     F.coalesce("verdict", "old_is_hateful").alias("is_hateful")))
 
 
+def store_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that are stored more or less often than expected, with ``n_expected``
+    and ``n_stored``.  All stored columns count, and null equals null."""
+    sides = [rows.select(*STORED_FIELDS, F.lit(here).alias("_stored")) for rows, here in ((expected, False), (stored, True))]
+    return (sides[0].unionByName(sides[1]).groupBy(*STORED_FIELDS)
+            .agg(F.count_if(~F.col("_stored")).alias("n_expected"), F.count_if("_stored").alias("n_stored"))
+            .where(F.col("n_expected") != F.col("n_stored")))
+
+
+def repair_store(job: ModerationJob, expected: DataFrame) -> DataFrame:
+    """Make the message store hold the labelled messages ``expected``, after the
+    stream was restarted without its checkpoint and stored some messages again
+    and others never.
+
+    Of surplus rows those in the earliest batches stay, missing rows join the
+    newest batch, and the totals follow.  Repeats that ``expected`` holds stay.
+    Returns what was wrong, see :func:`store_differences`.
+    """
+    path = scratch_path(job.spark, "store-differences")
+    store_differences(expected, job.stored_messages()).write.parquet(path)
+    wrong = job.spark.read.parquet(path)
+    listed = wrong.select(*[F.col(c).alias(f"_{c}") for c in STORED_FIELDS], "n_expected", "n_stored")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STORED_FIELDS]
+    newest = F.lit(max(list_batch_ids(job.spark, job.store_path), default=0))
+    missing = wrong.where(F.col("n_expected") > F.col("n_stored"))
+
+    def mended(messages: DataFrame) -> DataFrame:
+        # Equal rows are counted per batch, so however many there are, none need to meet in one task.
+        before = (Window.partitionBy(*STORED_FIELDS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        left = F.col("n_expected") - F.coalesce(F.sum("_held").over(before), F.lit(0))
+        held = (messages.groupBy(*STORED_FIELDS, "batch_id").agg(F.count(F.lit(1)).alias("_held"))
+                .join(listed, same, "left")
+                .select(*STORED_FIELDS, "batch_id",
+                        F.when(F.col("n_expected").isNull(), F.col("_held"))
+                        .otherwise(F.least("_held", F.greatest(left, F.lit(0)))).alias("_times")))
+        added = missing.select(*STORED_FIELDS, newest.alias("batch_id"), (F.col("n_expected") - F.col("n_stored")).alias("_times"))
+        return (held.unionByName(added).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))))
+                .drop("_times", "_copy"))
+
+    surplus = job.stored_messages().join(listed.where(F.col("n_stored") > F.col("n_expected")), same, "left_semi")
+    _change_batches(job, surplus.select("batch_id").unionByName(missing.select(newest.alias("batch_id"))), mended)
+    return wrong
+
+
 def erase_user(job: ModerationJob, user: str) -> list[int]:
     """Remove every trace of ``user``, an exact name, from the message store,
     the totals and the published snapshots.

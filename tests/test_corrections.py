@@ -11,7 +11,7 @@ from chatguard.plans import maintenance, reports
 from chatguard.plans.messages import MessageTables
 from chatguard.schemas import STORED_FIELDS
 from chatguard.session import scratch_path
-from chatguard.streaming.corrections import correct_labels, erase_user, rescore
+from chatguard.streaming.corrections import correct_labels, erase_user, repair_store, rescore
 from chatguard.streaming.moderation import ModerationJob, feed_route, file_route
 from tests.compare import assert_same_multiset, spark_rows
 
@@ -116,3 +116,19 @@ def test_append_only_store_refuses_to_replace_and_survives_a_replay(spark, table
     assert dict(stored) == {0: tables.files().count(), 1: 2 * tables.files().count()}
     with pytest.raises(Exception, match="only takes added rows"):
         rows.withColumn("batch_id", F.lit(0).cast("bigint")).write.format("test_log").mode("overwrite").save(path)
+
+
+def test_repair_keeps_repeats_and_moves_nothing_else(spark):
+    # Made-up messages; the first one is meant to be there twice.
+    columns = "type string, id string, text string, user string, is_hateful int"
+    said = [("inbound", "1", "hi", "ana", 0), ("inbound", "1", "hi", "ana", 0), ("inbound", None, None, None, None), ("inbound", "3", "yo", "bob", 1)]
+    scorer = RecordedScorer(spark.createDataFrame([], "group_no bigint, reply_status int, id string, is_hateful int"))
+    job = ModerationJob(spark, scratch_path(spark, "test-repair"), scorer, [])
+    for n, rows in enumerate(([0, 1, 2], [0, 2, 2], [0])):
+        job.process_batch(file_route(spark.createDataFrame([said[i] for i in rows], columns)), n)
+    messages = spark.createDataFrame(said, columns)
+    wrong = {r.id: (r.n_expected, r.n_stored) for r in repair_store(job, messages).collect()}
+    assert wrong == {"1": (2, 4), None: (1, 3), "3": (1, 0)}
+    assert sorted((r.batch_id, r.id or "") for r in job.stored_messages().collect()) == [(0, ""), (0, "1"), (0, "1"), (2, "3")]
+    assert {r.user: r.total_count for r in job.users.current().collect()} == {"ana": 2, "bob": 1, None: 0}
+    assert repair_store(job, messages).collect() == []
