@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from chatguard.operators.labelling import label_messages, verdict_per_id
 from chatguard.schemas import MESSAGE_FIELDS
+from chatguard.session import scratch_path
 from chatguard.sources.feed import decode_frames, inbound_only
-from chatguard.sources.message_files import first_deliveries
+from chatguard.sources.message_files import first_deliveries, redelivered_files, without_redeliveries
 from chatguard.sources.tables import read_table
 
 FILE = "file"
@@ -40,17 +41,27 @@ def union_routes(files: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 class MessageTables:
-    """The moderation tables of one data folder, read lazily."""
+    """The moderation tables of one data folder, read lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``store_redelivered`` the redelivered message files are looked up at
+    once and stored, for jobs that read the file rows several times.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_redelivered: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.redelivered = None
+        if store_redelivered:
+            path = scratch_path(spark, "redelivered-files")
+            redelivered_files(self.table("chat_messages")).write.parquet(path)
+            self.redelivered = spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def files(self) -> DataFrame:
-        return file_rows(self.table("chat_messages"))
+        rows = self.table("chat_messages")
+        return file_rows(rows) if self.redelivered is None else without_redeliveries(rows, self.redelivered)
 
     def feed(self) -> DataFrame:
         return feed_rows(self.table("feed_frames"))

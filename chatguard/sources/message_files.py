@@ -27,6 +27,23 @@ def first_deliveries(rows: DataFrame, file_col: str = "source_file",
     return rows.join(first, [file_col, time_col], "left_semi")
 
 
+def redelivered_files(rows: DataFrame, file_col: str = "source_file",
+                      time_col: str = "arrived_at") -> DataFrame:
+    """Files that were delivered more than once, with their ``first_arrival``."""
+    return (rows.groupBy(file_col).agg(F.min(time_col).alias("first_arrival"), F.max(time_col).alias("_last"))
+            .where(F.col("first_arrival") < F.col("_last")).drop("_last"))
+
+
+def without_redeliveries(rows: DataFrame, redelivered: DataFrame, file_col: str = "source_file",
+                         time_col: str = "arrived_at") -> DataFrame:
+    """The same rows as :func:`first_deliveries`, given the stored result of
+    :func:`redelivered_files`.  Spark knows the size of a stored table, so while
+    it is small the message rows are not shuffled."""
+    again = redelivered.select(F.col(file_col).alias("_file"), "first_arrival")
+    later = (F.col(file_col) == F.col("_file")) & (F.col(time_col) > F.col("first_arrival"))
+    return rows.where(F.col(file_col).isNotNull() & F.col(time_col).isNotNull()).join(again, later, "left_anti")
+
+
 def _reader(spark: SparkSession, streaming: bool, options: dict | None):
     reader = spark.readStream if streaming else spark.read
     opts = dict(CSV_READ_OPTIONS)

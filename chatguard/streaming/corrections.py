@@ -110,25 +110,30 @@ def repair_store(job: ModerationJob, expected: DataFrame) -> DataFrame:
     path = scratch_path(job.spark, "store-differences")
     store_differences(expected, job.stored_messages()).write.parquet(path)
     wrong = job.spark.read.parquet(path)
-    listed = wrong.select(*[F.col(c).alias(f"_{c}") for c in STORED_FIELDS], "n_expected", "n_stored")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STORED_FIELDS]
     newest = F.lit(max(list_batch_ids(job.spark, job.store_path), default=0))
     missing = wrong.where(F.col("n_expected") > F.col("n_stored"))
 
     def mended(messages: DataFrame) -> DataFrame:
         # Equal rows are counted per batch, so however many there are, none need to meet in one task.
-        before = (Window.partitionBy(*STORED_FIELDS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-        left = F.col("n_expected") - F.coalesce(F.sum("_held").over(before), F.lit(0))
+        # What is wrong comes without a batch and so before all batches of its row.
+        before = (Window.partitionBy(*STORED_FIELDS).orderBy(F.col("batch_id").asc_nulls_first())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        expected_times = F.max("n_expected").over(before)
+        left = expected_times - F.coalesce(F.sum("_held").over(before), F.lit(0))
         held = (messages.groupBy(*STORED_FIELDS, "batch_id").agg(F.count(F.lit(1)).alias("_held"))
-                .join(listed, same, "left")
+                .unionByName(wrong.select(*STORED_FIELDS, "n_expected"), allowMissingColumns=True)
                 .select(*STORED_FIELDS, "batch_id",
-                        F.when(F.col("n_expected").isNull(), F.col("_held"))
-                        .otherwise(F.least("_held", F.greatest(left, F.lit(0)))).alias("_times")))
+                        F.when(expected_times.isNull(), F.col("_held"))
+                        .otherwise(F.least("_held", F.greatest(left, F.lit(0)))).alias("_times"))
+                .where(F.col("batch_id").isNotNull()))
         added = missing.select(*STORED_FIELDS, newest.alias("batch_id"), (F.col("n_expected") - F.col("n_stored")).alias("_times"))
         return (held.unionByName(added).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))))
                 .drop("_times", "_copy"))
 
-    surplus = job.stored_messages().join(listed.where(F.col("n_stored") > F.col("n_expected")), same, "left_semi")
+    # Only the batches are asked for, so digests do: a chance match adds a batch in which nothing changes.
+    digest = F.xxhash64(*STORED_FIELDS).alias("_digest")
+    surplus = (job.stored_messages().select(digest, "batch_id")
+               .join(wrong.where(F.col("n_stored") > F.col("n_expected")).select(digest), "_digest", "left_semi"))
     _change_batches(job, surplus.select("batch_id").unionByName(missing.select(newest.alias("batch_id"))), mended)
     return wrong
 
