@@ -23,9 +23,10 @@ from chatguard.streaming.state import write_batch_partition
 APPEND_ONLY = "chat_log"
 
 
-def moderated_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ModerationJob:
+def moderated_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      tables: MessageTables | None = None) -> ModerationJob:
     """All messages of the tables stored, counted and published in two batches."""
-    t = MessageTables(spark, data_dir)
+    t = tables or MessageTables(spark, data_dir, store_redelivered=True)
     job = ModerationJob(spark, out_dir or scratch_path(spark, "history"), RecordedScorer(t.table("model_verdicts")), t.stop_words())
     job.process_batch(file_route(t.files()), 0)
     job.process_batch(feed_route(t.table("feed_frames")), 1)
@@ -51,8 +52,8 @@ def rescore_missed_messages(spark: SparkSession, data_dir: str, transport: Trans
     """Score the messages of the stored history again whose request failed or
     was never answered, and correct their labels and the totals.  ``transport``
     leads to the model, by default the stand-in model."""
-    t = MessageTables(spark, data_dir)
-    return rescore(moderated_history(spark, data_dir), t.messages(), t.table("model_verdicts"),
+    t = MessageTables(spark, data_dir, store_redelivered=True)
+    return rescore(moderated_history(spark, data_dir, tables=t), t.messages(), t.table("model_verdicts"),
                    transport or InProcessModel(LexiconModel()))
 
 
